@@ -14,6 +14,17 @@ The library covers the whole data path of such a setup:
 * ``streaming``  the same sync and upsert jobs driven by Structured Streaming.
 """
 
+import sys
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Functions that run inside tasks (the encoder, the vector scorer) are shipped with the task
+# by value, so executors need no installed copy of this package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

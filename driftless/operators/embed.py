@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +31,20 @@ import regex
 TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 
 
-@lru_cache(maxsize=1 << 20)
+# Per-worker memo of token -> (bucket, sign); vocabularies are small next to the text volume.
+_SLOTS: dict[tuple[str, int], tuple[int, int]] = {}
+_MAX_SLOTS = 1 << 20
+
+
 def _token_slot(token: str, dim: int) -> tuple[int, int]:
-    digest = hashlib.md5(token.encode("utf-8")).hexdigest()
-    bucket = int(digest[:8], 16) % dim
-    sign = 1 if digest[8] in "01234567" else -1
-    return bucket, sign
+    hit = _SLOTS.get((token, dim))
+    if hit is None:
+        digest = hashlib.md5(token.encode("utf-8")).hexdigest()
+        hit = (int(digest[:8], 16) % dim, 1 if digest[8] in "01234567" else -1)
+        if len(_SLOTS) >= _MAX_SLOTS:
+            _SLOTS.clear()
+        _SLOTS[(token, dim)] = hit
+    return hit
 
 
 def hashed_counts(text: str | None, dim: int) -> np.ndarray:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +97,7 @@ class QueryBlock:
 
 def _scorer(bc, dim: int, mode: str, carry_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        qb: QueryBlock = bc.value
+        qb = SimpleNamespace(**bc.value)
         nq = len(qb.qids)
         parts: list[list[tuple]] = [[] for _ in range(nq)]
         for rb in batches:
@@ -202,7 +203,8 @@ def _index_columns(index: DataFrame, carry_text: bool, filters: bool, cells: boo
 
 def _candidates(index: DataFrame, block: QueryBlock, dim: int, mode: str, carry_text: bool) -> DataFrame:
     spark = index.sparkSession
-    bc = spark.sparkContext.broadcast(block)
+    # Broadcast plain arrays and lists: broadcast values are unpickled without this package.
+    bc = spark.sparkContext.broadcast(dict(vars(block)))
     rows = _index_columns(index, carry_text, block.countries is not None, block.cells is not None)
     return rows.mapInArrow(_scorer(bc, dim, mode, carry_text), CANDIDATE)
 
