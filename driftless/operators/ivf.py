@@ -46,7 +46,7 @@ def _as_matrix(col: pa.Array, dim: int) -> np.ndarray:
 def nearest_cell(mat: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cell of smallest cosine distance per row (ties to the lower cell) and that distance."""
     norms = np.linalg.norm(mat, axis=1)
-    sims = (mat @ centroids.T) / norms[:, None]
+    sims = np.round((mat @ centroids.T) / norms[:, None], 12)
     cell = np.argmax(sims, axis=1)
     return cell.astype(np.int32), 1.0 - sims[np.arange(len(cell)), cell]
 
@@ -186,6 +186,6 @@ def centroid_frame(spark, centroids: np.ndarray, members: np.ndarray) -> DataFra
 def probe_cells(queries: np.ndarray, centroids: np.ndarray, nprobe: int) -> np.ndarray:
     """Per query, the ``nprobe`` cells whose centroids are nearest (ties to the lower cell)."""
     q = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-    sims = q @ centroids.T
+    sims = np.round(q @ centroids.T, 12)
     order = np.lexsort((np.broadcast_to(np.arange(centroids.shape[0]), sims.shape), -sims), axis=1)
     return order[:, :nprobe]

@@ -1,6 +1,6 @@
 """Nearest-neighbour search over a vector table.
 
-Distance is ``1 - cos(q, v)`` in double precision. Index rows whose vector is NULL, of the
+Distance is ``1 - cos(q, v)`` in double precision, rounded to 12 decimals. Index rows whose vector is NULL, of the
 wrong length, not finite or all zero are never ranked. A key stored in several rows counts
 once, at its smallest distance. Ties go to the lower key.
 
@@ -31,6 +31,10 @@ from driftless.sources import schemas as S
 MAX_QUERIES_PER_BLOCK = 4096
 # Two distances closer than this count as a tie in health checks.
 TIE_TOLERANCE = 1e-9
+# Distances are rounded to this many decimals, so that mathematically equal distances, which
+# floating point arithmetic may leave a few units apart in the last place, tie exactly and go
+# to the lower key.
+DISTANCE_DECIMALS = 12
 
 CANDIDATE = T.StructType([
     T.StructField("qid", T.LongType()),
@@ -113,7 +117,7 @@ def _scorer(bc, dim: int, mode: str, carry_text: bool):
             if carry_text:
                 texts = np.asarray(rb.column(names.index(S.TEXT)).to_pylist(), dtype=object)[sel]
             sims = (m @ qb.unit.T) / np.linalg.norm(m, axis=1)[:, None]
-            dist = 1.0 - sims
+            dist = np.round(1.0 - sims, DISTANCE_DECIMALS)
             if qb.countries is not None:
                 country = np.asarray(rb.column(names.index("country")).to_pylist(), dtype=object)[sel]
                 price = np.asarray(rb.column(names.index("price")).to_numpy(zero_copy_only=False), dtype=np.float64)[sel]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from driftless.operators import search as so, timeline as tlo
 from driftless.operators.embed import HashingEncoder, embed
+from driftless.plans import reference_sql as R
 from driftless.plans.common import imported_store, report, review_log
 from driftless.plans.table_jobs import conform_index_rows
 from driftless.session import fresh_dir
@@ -72,11 +73,15 @@ def sync(
     encoder,
     probes: DataFrame | None = None,
     stop_before_bookmark: bool = False,
+    end: str | None = None,
 ) -> SyncResult:
+    """Sync ``index`` with ``table`` through ``end`` (default: the latest completed instant)."""
     b = table.bookmark()
     if b == S.NO_BOOKMARK:
         raise tlo.NoBookmarkError("the index has no bookmark: build it before syncing")
-    e = table.latest()
+    e = table.latest() if end is None else min(end, table.latest())
+    if e <= b:
+        return SyncResult(b, b, 0, None, False, False)
     info = index.info()
     if info["encoder"] != encoder.name or info["dim"] != encoder.dim:
         raise ValueError(f"index was built with {info['encoder']} ({info['dim']}), not {encoder.name}")
@@ -246,3 +251,31 @@ def rebuild_matches_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         "bookmark_before string, bookmark_after string, embedded bigint, synced_rows bigint, rebuilt_rows bigint, "
         "only_in_sync bigint, only_in_rebuild bigint, matches boolean",
     )
+
+
+SYNCED_INDEX_SQL = f"""{R.LOG}, {R.CHANGED},
+{R.embed_cte('fe', "SELECT wine_id AS id, description AS text FROM changed WHERE description IS NOT NULL", INDEX_DIM)}
+SELECT * FROM review_vectors WHERE wine_id NOT IN (SELECT wine_id FROM changed)
+UNION ALL
+SELECT c.wine_id, {R.conformed('c')}, c.description, fe.vector FROM changed c JOIN fe ON fe.id = c.wine_id"""
+
+BUILT_INDEX_SQL = f"""{R.LOG},
+{R.embed_cte('fe', "SELECT wine_id AS id, description AS text FROM snap WHERE description IS NOT NULL", BUILD_DIM)}
+SELECT s.wine_id, {R.conformed('s')}, s.description, fe.vector FROM snap s JOIN fe ON fe.id = s.wine_id"""
+
+REFRESHED_INDEX_SQL = f"""WITH {R.PARSED}, {R.BASE},
+{R.embed_cte('fe', "SELECT wine_id AS id, description AS text FROM base", BUILD_DIM)}
+SELECT s.wine_id, {R.conformed('s')}, s.description, fe.vector FROM base s JOIN fe ON fe.id = s.wine_id"""
+
+EDIT_BATCH_SQL = f"""{R.LOG}, {R.EDIT_BATCH} SELECT * FROM eb"""
+
+EDIT_THEN_SEARCH_SQL = f"""{R.LOG}, {R.EDIT_BATCH},
+cur AS (SELECT wine_id, description FROM snap WHERE wine_id NOT IN (SELECT wine_id FROM eb) AND description IS NOT NULL
+        UNION ALL SELECT wine_id, description FROM eb WHERE description IS NOT NULL),
+{R.embed_cte('ie', "SELECT wine_id AS id, description AS text FROM cur", BUILD_DIM)},
+{R.embed_cte('qe', "SELECT probe_id AS id, probe_text AS text FROM search_probes WHERE probe_id = 1", BUILD_DIM)},
+d AS (SELECT c.wine_id, c.description, round(1 - list_cosine_similarity(qe.vector::DOUBLE[], ie.vector::DOUBLE[]), 12) AS distance
+      FROM cur c JOIN ie ON ie.id = c.wine_id, qe
+      WHERE list_bool_or(list_transform(ie.vector, lambda x: x <> 0)) AND list_bool_or(list_transform(qe.vector, lambda x: x <> 0))),
+r AS (SELECT *, row_number() OVER (ORDER BY distance, wine_id) AS rank FROM d)
+SELECT rank::INT AS rank, wine_id, distance, description FROM r WHERE rank <= 10"""

@@ -189,6 +189,24 @@ WHERE NOT (win.ts = ts AND win.commit_time = commit_time AND win.country IS NOT
   AND win.price IS NOT DISTINCT FROM price AND win.description IS NOT DISTINCT FROM description)"""
 
 
+CHANGES_PER_COMMIT_SQL = f"""{R.LOG}, {R.ACCEPTED},
+d AS (SELECT DISTINCT * FROM review_upserts WHERE commit_time IN (SELECT instant FROM done)),
+w AS (SELECT d.*, (SELECT struct_pack(ts := v.ts, commit_time := v.commit_time, country := v.country, variety := v.variety,
+          points := v.points, price := v.price, description := v.description)
+        FROM versions v WHERE v.wine_id = d.wine_id AND v.commit_time <= d.commit_time
+        ORDER BY v.ts DESC, v.commit_time DESC, v.country DESC NULLS LAST, v.variety DESC NULLS LAST,
+                 v.points DESC NULLS LAST, v.price DESC NULLS LAST, v.description DESC NULLS LAST LIMIT 1) AS win FROM d),
+rj AS (SELECT commit_time, count(*) AS rejected FROM w
+  WHERE NOT (win.ts = ts AND win.commit_time = commit_time AND win.country IS NOT DISTINCT FROM country
+    AND win.variety IS NOT DISTINCT FROM variety AND win.points IS NOT DISTINCT FROM points
+    AND win.price IS NOT DISTINCT FROM price AND win.description IS NOT DISTINCT FROM description) GROUP BY 1),
+sub AS (SELECT commit_time, count(*) AS submitted, count(*) FILTER (WHERE wine_id = 0) AS hot_rows
+  FROM review_upserts WHERE commit_time IN (SELECT instant FROM done) GROUP BY 1),
+wr AS (SELECT commit_time, count(*) AS written FROM acc GROUP BY 1)
+SELECT sub.commit_time, submitted, coalesce(written, 0) AS written, coalesce(rejected, 0) AS rejected, hot_rows
+FROM sub LEFT JOIN wr USING (commit_time) LEFT JOIN rj USING (commit_time)"""
+
+
 def _first_upsert_instant(log) -> str:
     tl = tlo.completed(log.timeline())
     row = tl.where((F.col("operation") == S.UPSERT_OP) & (F.col("instant") > log.load_instant)).agg(
@@ -209,6 +227,10 @@ def upsert_commit(spark: SparkSession, data_dir: str, instant: str | None = None
     return store.batches(after=before, upto=instant)
 
 
+UPSERT_FIRST_COMMIT_SQL = f"""{R.LOG}, {R.ACCEPTED}
+SELECT * FROM acc WHERE commit_time = (SELECT min(instant) FROM done WHERE operation = 'upsert' AND instant > (SELECT l FROM load))"""
+
+
 def upsert_all_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every completed upsert in commit order onto the loaded table (one stored batch per
     commit, each recorded after its data); return the final table with each row's commit."""

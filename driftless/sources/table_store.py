@@ -164,9 +164,10 @@ class TableStore:
         self.timeline().coalesce(1).write.mode("overwrite").parquet(target.timeline_path)
         return target
 
-    def upsert(self, batch: DataFrame, instant: str | None = None) -> str:
+    def upsert(self, batch: DataFrame, instant: str | None = None, record: tuple | None = None) -> str:
         """Apply one upsert batch as one commit; return the instant. Only rows that win against
-        the stored version are written (S6); losers and repeats are dropped here, once."""
+        the stored version are written; losers and repeats are dropped here, once. ``record``
+        is the timeline row to append (default: a completed upsert stamped now)."""
         tl_max = self.timeline().agg(F.max("instant")).first()[0]
         instant = instant or next_instant(tl_max)
         started = dt.datetime.now(dt.timezone.utc)
@@ -175,9 +176,13 @@ class TableStore:
         stored = self.snapshot_keys(keys)
         written = vo.accept_batch(stored, batch, instant)
         written.drop(S.COMMIT).write.mode("overwrite").parquet(f"{self.changes_path}/{S.COMMIT}={instant}")
-        self._append_timeline([(instant, S.UPSERT_OP, S.COMPLETED, started, dt.datetime.now(dt.timezone.utc), None)])
+        self._append_timeline([record or (instant, S.UPSERT_OP, S.COMPLETED, started, dt.datetime.now(dt.timezone.utc), None)])
         return instant
 
+    def append_record(self, record: tuple) -> None:
+        """Append one timeline row as it is (a bookmark write, for instance)."""
+        self._append_timeline([record])
+
     def snapshot_keys(self, keys: DataFrame) -> DataFrame:
         """Current key and version of the given keys only (the rest of the table is pruned by a
         semi join before the aggregate)."""
