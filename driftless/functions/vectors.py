@@ -61,5 +61,5 @@ def index_attribute_defaults(prefix: str = "") -> dict[str, Column]:
 
 
 def is_blank(c: Column) -> Column:
-    """NULL, empty, or only white space (any Unicode space separator or control white space)."""
-    return c.isNull() | c.rlike(r"^[\s\p{Z}]*$")
+    """NULL, empty, or only white space (characters with the Unicode White_Space property)."""
+    return c.isNull() | c.rlike(r"(?U)^\s*$")

@@ -220,7 +220,7 @@ def usable_queries(queries: DataFrame, vector_col: str, dim: int) -> DataFrame:
     return queries.where(vector_is_rankable(F.col(vector_col), dim))
 
 
-def _blocks(queries: DataFrame, columns: list[str], id_col: str) -> Iterator[list]:
+def blocks(queries: DataFrame, columns: list[str], id_col: str) -> Iterator[list]:
     """Bring the (checked, bounded) query set to the driver block by block."""
     n = queries.count()
     if n == 0:
@@ -257,7 +257,7 @@ def top_k(
     if filters:
         qcols += ["country_filter", "max_price"]
     parts = []
-    for rows in _blocks(usable_queries(queries, vector_col, dim), qcols, id_col):
+    for rows in blocks(usable_queries(queries, vector_col, dim), qcols, id_col):
         block = QueryBlock(
             [r[id_col] for r in rows],
             [r[vector_col] for r in rows],
@@ -281,14 +281,19 @@ def _empty_result(index: DataFrame, carry_text: bool) -> DataFrame:
 
 
 def _finish(cand: DataFrame, carry_text: bool) -> DataFrame:
-    best = cand.groupBy("qid", S.KEY).agg(
-        F.min(F.struct("distance", S.TEXT)).alias("b"), F.max("k").alias("k")
-    )
-    w = Window.partitionBy("qid").orderBy(F.col("b.distance"), F.col(S.KEY))
+    """One entry per (query, key) at its smallest distance, then the first k per query by
+    (distance, key). Without text the per-key step is a hash aggregate on fixed-width values."""
+    if carry_text:
+        best = cand.groupBy("qid", S.KEY).agg(
+            F.min(F.struct("distance", S.TEXT)).alias("b"), F.max("k").alias("k")
+        ).select("qid", S.KEY, "k", F.col("b.distance").alias("distance"), F.col("b." + S.TEXT).alias(S.TEXT))
+    else:
+        best = cand.groupBy("qid", S.KEY).agg(F.min("distance").alias("distance"), F.max("k").alias("k"))
+    w = Window.partitionBy("qid").orderBy(F.col("distance"), F.col(S.KEY))
     ranked = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
-    cols = ["qid", F.col("rank").cast("int").alias("rank"), S.KEY, F.col("b.distance").alias("distance")]
+    cols = ["qid", F.col("rank").cast("int").alias("rank"), S.KEY, "distance"]
     if carry_text:
-        cols.append(F.col("b." + S.TEXT).alias(S.TEXT))
+        cols.append(S.TEXT)
     return ranked.select(*cols)
 
 
@@ -305,7 +310,7 @@ def health(
     wanted = probes.where(F.col("expected_wine_id").isNotNull())
     usable = usable_queries(wanted, vector_col, dim)
     parts = []
-    for rows in _blocks(usable, ["probe_id", vector_col, "expected_wine_id"], "probe_id"):
+    for rows in blocks(usable, ["probe_id", vector_col, "expected_wine_id"], "probe_id"):
         block = QueryBlock(
             [r["probe_id"] for r in rows],
             [r[vector_col] for r in rows],

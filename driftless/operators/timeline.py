@@ -132,6 +132,18 @@ def bookmark_history(tl: DataFrame) -> DataFrame:
     )
 
 
+def scalars(tl: DataFrame) -> tuple[str, str, str]:
+    """(latest completed instant, bookmark, load instant) from one aggregate over the timeline."""
+    done = F.col("state") == S.COMPLETED
+    row = tl.agg(
+        F.max(F.when(done, F.col("instant"))).alias("latest"),
+        F.max(F.when(done & has_bookmark(), F.struct("instant", "bookmark"))).alias("b"),
+        F.max(F.when(done & (F.col("operation") == S.BULK_INSERT), F.col("instant"))).alias("load"),
+    ).first()
+    bookmark = row["b"]["bookmark"] if row["b"] is not None else S.NO_BOOKMARK
+    return row["latest"] or S.NO_BOOKMARK, bookmark, row["load"] or S.EARLIEST_INSTANT
+
+
 def guard_status(tl: DataFrame) -> tuple[str, str]:
     row = bookmark_guard(tl).first()
     return row["bookmark"], row["status"]

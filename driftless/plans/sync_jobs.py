@@ -76,10 +76,10 @@ def sync(
     end: str | None = None,
 ) -> SyncResult:
     """Sync ``index`` with ``table`` through ``end`` (default: the latest completed instant)."""
-    b = table.bookmark()
+    latest, b, _ = table.state()
     if b == S.NO_BOOKMARK:
         raise tlo.NoBookmarkError("the index has no bookmark: build it before syncing")
-    e = table.latest() if end is None else min(end, table.latest())
+    e = latest if end is None else min(end, latest)
     if e <= b:
         return SyncResult(b, b, 0, None, False, False)
     info = index.info()
@@ -90,11 +90,14 @@ def sync(
     embedded = 0
     if not replayed:
         changes = table.changes(b, e)
-        if changes.isEmpty():
-            return SyncResult(b, b, 0, None, False, False)
         fresh = index_rows_with_vectors(changes, encoder)
         pid = index.patch(changes.select(S.KEY), fresh, b, e)
-        embedded = index.patch_rows().where((F.col("patch_id") == pid) & ~F.col("deleted")).count()
+        counts = {r["deleted"]: r["n"] for r in index.patch_rows().where(F.col("patch_id") == pid)
+                  .groupBy("deleted").agg(F.count(F.lit(1)).alias("n")).collect()}
+        embedded = counts.get(False, 0)
+        if not counts.get(True, 0):
+            # Nothing changed after the bookmark: the empty patch is harmless, the bookmark stays.
+            return SyncResult(b, b, 0, None, False, False)
     if stop_before_bookmark:
         raise SyncInterrupted(f"patch for ({b}, {e}] written, bookmark not moved")
     unhealthy = None

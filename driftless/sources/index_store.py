@@ -73,10 +73,12 @@ class IndexStore:
 
     def info(self) -> dict:
         """Encoder, dimension and cell count of the finished build."""
-        r = self.meta().where(F.col("kind") == "build").orderBy(F.col("id").desc()).first()
-        if r is None:
-            raise RuntimeError(f"no finished index build under {self.root}")
-        return r.asDict()
+        if getattr(self, "_info", None) is None:
+            r = self.meta().where(F.col("kind") == "build").orderBy(F.col("id").desc()).first()
+            if r is None:
+                raise RuntimeError(f"no finished index build under {self.root}")
+            self._info = r.asDict()
+        return self._info
 
     def patch_ranges(self) -> list[tuple[int, str, str]]:
         rows = self.meta().where(F.col("kind") == "patch").select("id", "begin", "end").collect()
@@ -104,9 +106,11 @@ class IndexStore:
             rows = ivf.assign(rows.select(*S.INDEX_COLUMNS), cent, dim)
         else:
             rows = rows.select(*S.INDEX_COLUMNS).withColumn("cell", F.lit(0))
-        rows.write.mode("overwrite").partitionBy("cell").parquet(f"{self.root}/base")
+        rows.hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(f"{self.root}/base")
         now = dt.datetime.now(dt.timezone.utc)
-        self._append_meta(("build", 0, encoder_name, dim, cells, None, None, now))
+        row = ("build", 0, encoder_name, dim, cells, None, None, now)
+        self._append_meta(row)
+        self._info = dict(zip(META.fieldNames(), row))
         return self
 
     # -- reads --------------------------------------------------------------------------------------
@@ -153,7 +157,7 @@ class IndexStore:
         rows are added, assigned to the existing cells without retraining. Returns its id."""
         info = self.info()
         pid = self.next_patch_id()
-        cent = self.centroids()
+        cent = self.centroids() if info["cells"] > 1 else None
         fresh = fresh.select(*S.INDEX_COLUMNS)
         if cent is not None:
             fresh = ivf.assign(fresh, cent, info["dim"])
@@ -180,7 +184,7 @@ class IndexStore:
         switch by opening the new root once it is written; the bookmark is not touched."""
         info = self.info()
         target = IndexStore(self.spark, new_root)
-        self.rows().write.mode("overwrite").partitionBy("cell").parquet(f"{target.root}/base")
+        self.rows().hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(f"{target.root}/base")
         cent = self.centroid_rows()
         if info["cells"] > 1:
             cent.write.mode("overwrite").parquet(f"{target.root}/centroids")

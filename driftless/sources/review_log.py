@@ -39,16 +39,20 @@ class ReviewLog:
         return self.tl
 
     @cached_property
-    def latest(self) -> str:
-        return tlo.latest_instant(self.tl)
+    def _scalars(self) -> tuple[str, str, str]:
+        return tlo.scalars(self.tl)
 
-    @cached_property
-    def load_instant(self) -> str:
-        return tlo.load_instant(self.tl)
+    @property
+    def latest(self) -> str:
+        return self._scalars[0]
 
-    @cached_property
+    @property
     def bookmark(self) -> str:
-        return tlo.bookmark_value(self.tl)
+        return self._scalars[1]
+
+    @property
+    def load_instant(self) -> str:
+        return self._scalars[2]
 
     @cached_property
     def _completed_instants(self) -> DataFrame:

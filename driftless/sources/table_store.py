@@ -7,6 +7,10 @@ Layout under ``root``::
     changes/    the rows each upsert actually wrote, one folder per commit (``commit_time=``)
     timeline/   one small file per write: instant, operation, state, times, bookmark
 
+Partitioned writes carry a ``rebalance`` hint: adaptive execution groups rows by partition value
+(few files per folder) and splits a skewed value (one country or one large commit) over several
+tasks.
+
 A write stores its data first and appends its timeline row last; readers join data to the
 completed instants, so a batch whose write did not finish is never seen, and a retry simply
 overwrites its own folder. Losing rows are dropped at write time, so an incremental read needs
@@ -74,14 +78,18 @@ class TableStore:
     def timeline(self) -> DataFrame:
         return self._read(S.TIMELINE, self.timeline_path)
 
+    def state(self) -> tuple[str, str, str]:
+        """(latest completed instant, bookmark, load instant), read fresh from the timeline."""
+        return tlo.scalars(self.timeline())
+
     def latest(self) -> str:
-        return tlo.latest_instant(self.timeline())
+        return self.state()[0]
 
     def bookmark(self) -> str:
-        return tlo.bookmark_value(self.timeline())
+        return self.state()[1]
 
     def load_instant(self) -> str:
-        return tlo.load_instant(self.timeline())
+        return self.state()[2]
 
     def _completed_instants(self) -> DataFrame:
         return bounded_broadcast(tlo.completed(self.timeline()).select(F.col("instant").alias(S.COMMIT)))
@@ -138,6 +146,7 @@ class TableStore:
             rows.select(*S.RECORD_COLUMNS)
             .withColumn(S.COMMIT, F.lit(instant))
             .withColumn(_PART, F.col(S.PARTITION))
+            .hint("rebalance", _PART)
             .write.mode("overwrite")
             .partitionBy(_PART)
             .parquet(self.base_path)
@@ -157,6 +166,7 @@ class TableStore:
         target = TableStore(self.spark, new_root)
         (
             snap.withColumn(_PART, F.col(S.PARTITION))
+            .hint("rebalance", _PART)
             .write.mode("overwrite")
             .partitionBy(_PART)
             .parquet(target.base_path)
@@ -199,7 +209,7 @@ class TableStore:
         the commits. Used to import a table from its exported log."""
         (
             accepted.select(*S.RECORD_COLUMNS, S.COMMIT)
-            .repartition(S.COMMIT)
+            .hint("rebalance", S.COMMIT)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(S.COMMIT)
@@ -240,9 +250,16 @@ class TableStore:
         pending_rows = [tuple(r) for r in log_tl.where(~F.col("instant").isin(list(recorded))).collect()]
         pending = [r[0] for r in pending_rows if r[2] == S.COMPLETED and r[0] != load]
         if pending:
-            accepted = log.accepted(upto).where(F.col(S.COMMIT).isin(pending))
+            # Acceptance over the whole log, with the loaded rows read back from storage (the raw
+            # export is parsed once), written for the pending commits only.
+            winners = self.base().unionByName(vo.batch_winners(log.committed_upserts(upto)))
+            accepted = (
+                vo.acceptance(winners)
+                .where(F.col("accepted") & F.col(S.COMMIT).isin(pending))
+                .select(*S.RECORD_COLUMNS, S.COMMIT)
+            )
             (
-                accepted.sortWithinPartitions(S.COMMIT)
+                accepted.hint("rebalance", S.COMMIT)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(S.COMMIT)
