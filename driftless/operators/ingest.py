@@ -66,8 +66,15 @@ def one_row_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy(S.KEY).agg(best).select(S.KEY, *[F.col("best." + c).alias(c) for c in S.ATTRIBUTES])
 
 
-def clean_rows(raw: DataFrame, load_ts: int = DEFAULT_LOAD_TS) -> DataFrame:
+def version_now():
+    """The current time in epoch seconds, as a version stamp."""
+    return F.unix_seconds(F.current_timestamp())
+
+
+def clean_rows(raw: DataFrame, load_ts: int | None = DEFAULT_LOAD_TS) -> DataFrame:
     """The rows a bulk load writes: typed, filtered on required fields, one per key, stamped
-    with the load's version ``load_ts``."""
+    with the load's version ``load_ts`` (``None``: the clock at query start, one value for all
+    rows of the query)."""
     rows = one_row_per_key(required_fields(parse_raw(raw)))
-    return rows.withColumn(S.VERSION, F.lit(load_ts).cast("bigint")).select(*S.RECORD_COLUMNS)
+    stamp = version_now() if load_ts is None else F.lit(load_ts)
+    return rows.withColumn(S.VERSION, stamp.cast("bigint")).select(*S.RECORD_COLUMNS)

@@ -48,6 +48,18 @@ CENTROIDS = T.StructType([
 ])
 
 
+def checked_vectors(rows: DataFrame, dim: int) -> DataFrame:
+    """Fail the write when a new vector is NULL, not ``dim`` long or not finite. An all-zero
+    vector (a text without tokens) is accepted and simply never ranked."""
+    v = F.col(S.VECTOR)
+    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    bad = v.isNull() | (F.size(v) != dim) | ~finite
+    return rows.withColumn(
+        S.VECTOR,
+        F.when(bad, F.raise_error(F.concat(F.lit("malformed vector for key "), F.col(S.KEY).cast("string")))).otherwise(v),
+    )
+
+
 class IndexStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -158,7 +170,7 @@ class IndexStore:
         info = self.info()
         pid = self.next_patch_id()
         cent = self.centroids() if info["cells"] > 1 else None
-        fresh = fresh.select(*S.INDEX_COLUMNS)
+        fresh = checked_vectors(fresh.select(*S.INDEX_COLUMNS), info["dim"])
         if cent is not None:
             fresh = ivf.assign(fresh, cent, info["dim"])
         else:
@@ -179,6 +191,20 @@ class IndexStore:
                            dt.datetime.now(dt.timezone.utc)))
         return pid
 
+    def delete_where(self, predicate: str) -> int:
+        """Delete the rows matching a SQL predicate as one patch. Rows where the predicate is
+        unknown stay. Other rows of the same keys are written back in the same patch, so only
+        matching rows disappear. Returns the patch id."""
+        current = self.rows().select(*S.INDEX_COLUMNS)
+        hit = F.coalesce(F.expr(predicate), F.lit(False))
+        keys = current.where(hit).select(S.KEY).distinct()
+        kept = current.where(~hit).join(bounded_broadcast(keys), S.KEY, "left_semi")
+        return self.patch(keys, kept, None, None)
+
+    def lookup(self, predicate: str, limit: int = 1) -> DataFrame:
+        """Rows matching a SQL predicate, without a query vector, lowest keys first."""
+        return self.table().where(F.expr(predicate)).orderBy(S.KEY).limit(limit)
+
     def compact(self, new_root: str) -> "IndexStore":
         """Fold the patches into a new base at ``new_root`` (same cells and centroids). Readers
         switch by opening the new root once it is written; the bookmark is not touched."""

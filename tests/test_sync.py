@@ -104,3 +104,31 @@ def test_compaction_keeps_rows(spark):
     compacted = index.compact(tempfile.mkdtemp(prefix="c-"))
     assert _rows(compacted.table()) == _rows(index.table())
     assert compacted.base().where(F.col(S.KEY) == 3).count() == 0
+
+
+def test_delete_where_removes_only_matching_rows(spark):
+    table, index = _setup(spark)
+    # Append a second row for key 1 so the predicate matches only one of its rows.
+    index.patch(index.table().where("wine_id = 1").select("wine_id"),
+                index.table().where("wine_id = 1").withColumn("price", F.lit(99.0).cast("float")), None, None, remove=False)
+    index.delete_where("price > 50")
+    left = index.table().where("wine_id = 1").collect()
+    assert len(left) == 1 and left[0]["price"] == 10.0
+    assert index.lookup("wine_id = 2").count() == 1
+
+
+def test_malformed_vector_is_rejected(spark):
+    table, index = _setup(spark)
+    bad = index.table().where("wine_id = 1").withColumn("vector", F.array(F.lit(1.0).cast("float")))
+    with pytest.raises(Exception):
+        index.patch(bad.select("wine_id"), bad, None, None)
+
+
+def test_typed_batch_and_conform(spark):
+    from driftless.sources.batches import conform_batch, typed_batch
+
+    empty = typed_batch(spark, [])
+    assert empty.count() == 0 and empty.schema == S.RECORD
+    df = spark.createDataFrame([(1, 2, "x")], "wine_id int, ts int, description string")
+    with pytest.raises(Exception):
+        conform_batch(df)
