@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 
 import regex
 
+from driftless.session import spread
+
 # A token is a maximal run of Unicode letters (category L) and digits (category N).
 TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 
@@ -149,7 +151,7 @@ def embed(df: DataFrame, encoder, text_col: str = "description", out_col: str =
             cols = [rb.column(rb.schema.get_field_index(n)) for n in names[:-1]]
             yield pa.RecordBatch.from_arrays(cols + [_vector_array(mat, valid)], names=names)
 
-    return df.mapInArrow(run, schema)
+    return spread(df).mapInArrow(run, schema)
 
 
 def embed_distinct_texts(df: DataFrame, encoder, text_col: str = "description") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from driftless.functions import vector_is_rankable
 from driftless.operators.search import _matrix
+from driftless.session import spread
 from driftless.sources import schemas as S
 
 _STATS = T.StructType([
@@ -111,7 +112,7 @@ def train_centroids(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Train ``cells`` unit centroids; returns (centroids, member counts)."""
     spark = vectors.sparkSession
-    rows = training_rows(vectors, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(training_rows(vectors, dim)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cent = _initial(rows, cells, seed)
         counts = np.zeros(cells)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftless.session import spread
 from driftless.sources import schemas as S
 
 # Queries broadcast to the executors at once; larger query sets run block by block.
@@ -209,7 +210,7 @@ def _candidates(index: DataFrame, block: QueryBlock, dim: int, mode: str, carry_
     spark = index.sparkSession
     # Broadcast plain arrays and lists: broadcast values are unpickled without this package.
     bc = spark.sparkContext.broadcast(dict(vars(block)))
-    rows = _index_columns(index, carry_text, block.countries is not None, block.cells is not None)
+    rows = spread(_index_columns(index, carry_text, block.countries is not None, block.cells is not None))
     return rows.mapInArrow(_scorer(bc, dim, mode, carry_text), CANDIDATE)
 
 

@@ -48,8 +48,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later stages and task retries read
-    the stored result instead of recomputing it (reliable checkpoint, never a local one)."""
-    workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step (embedding, scoring, clustering) at least one partition per core.
+    Large inputs already have more partitions than cores and pass through unchanged; a small
+    input read from a single file is spread round-robin so every core works on it."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
