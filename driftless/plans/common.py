@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftless.operators.ingest import DEFAULT_LOAD_TS
-from driftless.session import fresh_dir
+from driftless.session import fresh_dir, workspace
 from driftless.sources.review_log import ReviewLog
 from driftless.sources.table_store import TableStore
 
@@ -25,10 +27,27 @@ def load_instant_of(load_ts: int) -> str:
 
 
 def imported_store(spark: SparkSession, data_dir: str, label: str = "table", upto: str | None = None) -> TableStore:
-    """A fresh table store holding the exported log (up to ``upto``)."""
+    """A fresh table store holding the exported log (up to ``upto``), for jobs that write to
+    the table (syncs move its bookmark, edits add commits)."""
     return TableStore.from_log(spark, fresh_dir(spark, label), review_log(spark, data_dir), upto)
 
 
+# Bump when the store layout changes, so mirrors written by an older layout are not reused.
+MIRROR_LAYOUT = "v1"
+
+
+def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """The table store that mirrors an exported log, for jobs that only read the table.
+
+    One mirror per export folder lives under the workspace. Each call replays only the commits
+    the mirror has not recorded yet (the log is append-only), so the first call imports the
+    whole log and later calls cost a timeline read. Writers use ``imported_store`` instead."""
+    folder = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
+    root = f"{workspace(spark)}/driftless/mirrors/{MIRROR_LAYOUT}-{digest}"
+    return TableStore(spark, root).replay(review_log(spark, data_dir))
+
+
 def report(job: str, **counts) -> None:
     log.info("%s: %s", job, ", ".join(f"{k}={v}" for k, v in counts.items()))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from driftless.functions import index_attribute_defaults
 from driftless.operators import ingest, timeline as tlo, versions as vo
 from driftless.plans import reference_sql as R
-from driftless.plans.common import imported_store, load_instant_of, report, review_log, union_all
+from driftless.plans.common import imported_store, mirrored_store, load_instant_of, report, review_log, union_all
 from driftless.session import bounded_broadcast, fresh_dir
 from driftless.sources import exports, schemas as S
 from driftless.sources.table_store import TableStore
@@ -234,7 +234,7 @@ SELECT * FROM acc WHERE commit_time = (SELECT min(instant) FROM done WHERE opera
 def upsert_all_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every completed upsert in commit order onto the loaded table (one stored batch per
     commit, each recorded after its data); return the final table with each row's commit."""
-    store = imported_store(spark, data_dir)
+    store = mirrored_store(spark, data_dir)
     return store.snapshot()
 
 
@@ -291,7 +291,7 @@ def changes_per_commit(spark: SparkSession, data_dir: str, hot_key: int = 0) ->
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the load and all accepted batches into one new base (partitioned by country) at a
     new location; readers switch to it once written. Returns the new base."""
-    store = imported_store(spark, data_dir)
+    store = mirrored_store(spark, data_dir)
     compacted = store.compact(fresh_dir(spark, "table-compacted"))
     return compacted.base().select(*S.RECORD_COLUMNS)
 
@@ -299,7 +299,7 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_partition_read(spark: SparkSession, data_dir: str, country: str = "France") -> DataFrame:
     """Current rows of one partition value: one base partition plus later batches, latest
     version chosen before the filter."""
-    store = imported_store(spark, data_dir)
+    store = mirrored_store(spark, data_dir)
     return store.partition(country).select(*S.RECORD_COLUMNS)
 
 

@@ -233,7 +233,9 @@ class TableStore:
         completed upsert's accepted rows as its own batch, then the timeline rows. Data is
         written before the timeline rows that make it visible. A rerun after a stop resumes
         after the last recorded commit; a batch written but not recorded is overwritten."""
-        recorded = {r["instant"] for r in self.timeline().select("instant").collect()}
+        # Only completed writes count as recorded: one still in flight in the log is looked at
+        # again on the next replay, once it may have completed.
+        recorded = {r["instant"] for r in tlo.completed(self.timeline()).select("instant").collect()}
         log_tl = log.timeline()
         if upto is not None:
             log_tl = log_tl.where(F.col("instant") <= upto)
@@ -247,8 +249,10 @@ class TableStore:
                 .partitionBy(_PART)
                 .parquet(self.base_path)
             )
-        pending_rows = [tuple(r) for r in log_tl.where(~F.col("instant").isin(list(recorded))).collect()]
-        pending = [r[0] for r in pending_rows if r[2] == S.COMPLETED and r[0] != load]
+        pending_rows = [
+            tuple(r) for r in tlo.completed(log_tl).where(~F.col("instant").isin(list(recorded))).collect()
+        ]
+        pending = [r[0] for r in pending_rows if r[0] != load]
         if pending:
             # Acceptance over the whole log, with the loaded rows read back from storage (the raw
             # export is parsed once), written for the pending commits only.
