@@ -27,8 +27,10 @@ def load_instant_of(load_ts: int) -> str:
 
 
 def imported_store(spark: SparkSession, data_dir: str, label: str = "table", upto: str | None = None) -> TableStore:
-    """A fresh table store holding the exported log (up to ``upto``), for jobs that write to
-    the table (syncs move its bookmark, edits add commits)."""
+    """A writable table holding the exported log, for jobs that write to the table (syncs move
+    its bookmark, edits add commits): a fork of the mirror, or a fresh import up to ``upto``."""
+    if upto is None:
+        return mirrored_store(spark, data_dir).fork(fresh_dir(spark, label))
     return TableStore.from_log(spark, fresh_dir(spark, label), review_log(spark, data_dir), upto)
 
 

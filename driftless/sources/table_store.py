@@ -47,19 +47,30 @@ def next_instant(existing_max: str | None) -> str:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base_root: str | None = None,
+                 read_changes: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A fork reads its parent's base and commit folders and writes only its own.
+        self._base_root = (base_root or self.root).rstrip("/")
+        self._read_changes = list(read_changes or [])
 
     # -- paths and raw reads ------------------------------------------------------------------
     @property
     def base_path(self) -> str:
-        return f"{self.root}/base"
+        return f"{self._base_root}/base"
 
     @property
     def changes_path(self) -> str:
         return f"{self.root}/changes"
 
+    def fork(self, new_root: str) -> "TableStore":
+        """A writable copy that shares this store's files: only the timeline is copied. Its
+        commits go to its own folders, and this store is never modified through it."""
+        child = TableStore(self.spark, new_root, self._base_root, [*self._read_changes, self.changes_path])
+        tlo.completed(self.timeline()).coalesce(1).write.mode("overwrite").parquet(child.timeline_path)
+        return child
+
     @property
     def timeline_path(self) -> str:
         return f"{self.root}/timeline"
@@ -101,6 +112,8 @@ class TableStore:
         """Stored upsert rows of completed writes in (after, upto]. Both bounds are filters on
         the ``commit_time`` partition column, so only those commit folders are listed and read."""
         ch = self._read(S.UPSERT, self.changes_path, self.changes_path)
+        for path in self._read_changes:
+            ch = ch.unionByName(self._read(S.UPSERT, path, path))
         if after is not None:
             ch = ch.where(F.col(S.COMMIT) > after)
         if upto is not None:
@@ -142,6 +155,7 @@ class TableStore:
         ``bulk_insert`` commit. Earlier bookmarks go with the old history."""
         instant = instant or _instant_now()
         started = dt.datetime.now(dt.timezone.utc)
+        self._base_root, self._read_changes = self.root, []
         (
             rows.select(*S.RECORD_COLUMNS)
             .withColumn(S.COMMIT, F.lit(instant))
