@@ -1,7 +1,8 @@
 """Inverted-file (IVF) cells for cosine search (Jegou, Douze and Schmid, 2011).
 
 Centroids come from spherical k-means (Lloyd iterations with cosine assignment and normalised
-means), run until the centroids stop moving, so the result is a fixed point: every row sits in
+means): first on a bounded sample in memory (a warm start), then over all rows until the
+centroids stop moving, so the result is a fixed point: every row sits in
 the cell of its nearest centroid (ties to the lower cell), every centroid is the normalised mean
 of its members, and no cell is empty.
 
@@ -107,14 +108,46 @@ def _initial(rows: DataFrame, cells: int, seed: int) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+# Rows drawn for the warm start: a bounded sample, whatever the table size.
+SAMPLE_ROWS = 50_000
+
+
+def _lloyd_local(mat: np.ndarray, cent: np.ndarray, max_iter: int = 300) -> np.ndarray:
+    """Spherical k-means on an in-memory sample, keeping empty cells where they are."""
+    for _ in range(max_iter):
+        cell, _ = nearest_cell(mat, cent)
+        new = cent.copy()
+        for c in range(cent.shape[0]):
+            members = mat[cell == c]
+            if len(members):
+                s = members.sum(axis=0)
+                new[c] = s / np.linalg.norm(s)
+        if np.array_equal(new, cent):
+            break
+        cent = new
+    return cent
+
+
+def _warm_start(rows: DataFrame, cent: np.ndarray, seed: int) -> np.ndarray:
+    """Refine the initial centroids on a bounded random sample of the training rows, so the
+    iterations over all rows start near a fixed point and need few passes."""
+    n = rows.count()
+    fraction = min(1.0, SAMPLE_ROWS / max(n, 1))
+    sample = rows.sample(fraction=fraction, seed=seed).limit(SAMPLE_ROWS).collect()
+    if len(sample) < cent.shape[0]:
+        return cent
+    return _lloyd_local(np.array([r[S.VECTOR] for r in sample], dtype=np.float64), cent)
+
+
 def train_centroids(
     vectors: DataFrame, cells: int = 16, dim: int = 64, max_iter: int = 100, tol: float = 1e-9, seed: int = 17
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Train ``cells`` unit centroids; returns (centroids, member counts)."""
+    """Train ``cells`` unit centroids; returns (centroids, member counts). A warm start on a
+    bounded sample is followed by full passes until the centroids no longer move."""
     spark = vectors.sparkSession
     rows = spread(training_rows(vectors, dim)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cent = _initial(rows, cells, seed)
+        cent = _warm_start(rows, _initial(rows, cells, seed), seed)
         counts = np.zeros(cells)
         for _ in range(max_iter + 1):
             bc = spark.sparkContext.broadcast(cent)

@@ -34,7 +34,8 @@ def imported_store(spark: SparkSession, data_dir: str, label: str = "table", upt
     return TableStore.from_log(spark, fresh_dir(spark, label), review_log(spark, data_dir), upto)
 
 
-# Bump when the store layout changes, so mirrors written by an older layout are not reused.
+# Bump when the store layout or the acceptance rule changes, so mirrors written by an older
+# version are not reused.
 MIRROR_LAYOUT = "v1"
 
 

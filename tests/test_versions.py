@@ -132,3 +132,30 @@ def test_random_commit_sequences(spark, batches):
     model = _model(base, [(c, r) for c, r in named])
     got = _snapshot_rows(store)
     assert got == {k: (tuple(_norm(v) for v in row), commit) for k, (key, row, commit) in model.items()}
+
+
+def test_fork_writes_leave_parent_untouched(spark):
+    parent = _store(spark, [(1, "a", "v", 1.0, 1.0, "x", 1), (2, "b", "v", 1.0, 1.0, "y", 1)])
+    parent.upsert(spark.createDataFrame([(1, "a", "v", 1.0, 1.0, "x2", 2)], RECORD), "00000000000000002")
+    child = parent.fork(tempfile.mkdtemp(prefix="fork-"))
+    child.upsert(spark.createDataFrame([(2, "b", "v", 1.0, 1.0, "y2", 3)], RECORD), "00000000000000003")
+    child.write_bookmark("00000000000000003")
+    assert {r[S.KEY]: r[S.TEXT] for r in child.snapshot().collect()} == {1: "x2", 2: "y2"}
+    assert {r[S.KEY]: r[S.TEXT] for r in parent.snapshot().collect()} == {1: "x2", 2: "y"}
+    assert parent.bookmark() == "0" and child.bookmark() == "00000000000000003"
+    assert [r[S.KEY] for r in child.changes("00000000000000002").collect()] == [2]
+
+
+def test_log_replay_resumes(spark):
+    from driftless.sources.review_log import ReviewLog
+    from tests.conftest import data_root
+
+    log = ReviewLog.read(spark, f"{data_root()}/sf0.001")
+    cut = sorted(r["instant"] for r in log.timeline().where("state = 'COMPLETED'").collect())[1]
+    store = TableStore.from_log(spark, tempfile.mkdtemp(prefix="mirror-"), log, cut)
+    store.replay(log)
+    store.replay(log)
+    assert store.timeline().groupBy("instant").count().where("count > 1").count() == 0
+    got = sorted(tuple(_norm(v) for v in r) for r in store.snapshot().collect())
+    want = sorted(tuple(_norm(v) for v in r) for r in log.snapshot().collect())
+    assert got == want
