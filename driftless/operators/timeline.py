@@ -38,21 +38,6 @@ def latest_commit(tl: DataFrame) -> DataFrame:
     return completed(tl).agg(F.coalesce(F.max("instant"), F.lit(S.NO_BOOKMARK)).alias("latest"))
 
 
-def latest_instant(tl: DataFrame) -> str:
-    return latest_commit(tl).first()["latest"]
-
-
-def load_instant(tl: DataFrame) -> str:
-    """The instant of the completed bulk load, or one before every instant when not listed."""
-    row = (
-        completed(tl)
-        .where(F.col("operation") == S.BULK_INSERT)
-        .agg(F.max("instant").alias("i"))
-        .first()
-    )
-    return row["i"] or S.EARLIEST_INSTANT
-
-
 def read_bookmark(tl: DataFrame) -> DataFrame:
     """One row: the bookmark of the latest completed bookmark write and that write's instant;
     ``('0', NULL)`` when there is none."""
@@ -63,10 +48,6 @@ def read_bookmark(tl: DataFrame) -> DataFrame:
     )
 
 
-def bookmark_value(tl: DataFrame) -> str:
-    return read_bookmark(tl).first()["bookmark"]
-
-
 def bookmark_guard(tl: DataFrame) -> DataFrame:
     """One row deciding whether a sync or poll may run: ``no_bookmark`` when none was written,
     ``unknown_commit`` when it names no completed commit, else ``ok``."""
@@ -144,10 +125,5 @@ def scalars(tl: DataFrame) -> tuple[str, str, str]:
     return row["latest"] or S.NO_BOOKMARK, bookmark, row["load"] or S.EARLIEST_INSTANT
 
 
-def guard_status(tl: DataFrame) -> tuple[str, str]:
-    row = bookmark_guard(tl).first()
-    return row["bookmark"], row["status"]
-
-
 class NoBookmarkError(RuntimeError):
     """Raised when a sync is asked to run before any index build set a bookmark."""

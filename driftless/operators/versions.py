@@ -78,7 +78,3 @@ def accept_batch(stored: DataFrame, batch: DataFrame, instant: str) -> DataFrame
         .select(*S.RECORD_COLUMNS, S.COMMIT)
     )
 
-
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows count once (NaN equals NaN, NULL equals NULL)."""
-    return df.dropDuplicates()

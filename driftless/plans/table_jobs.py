@@ -8,13 +8,13 @@ back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftless.functions import index_attribute_defaults
 from driftless.operators import ingest, timeline as tlo, versions as vo
 from driftless.plans import reference_sql as R
-from driftless.plans.common import imported_store, mirrored_store, load_instant_of, report, review_log, union_all
+from driftless.plans.common import load_instant_of, mirrored_store, report, review_log, union_all
 from driftless.session import bounded_broadcast, fresh_dir
 from driftless.sources import exports, schemas as S
 from driftless.sources.table_store import TableStore
@@ -304,3 +304,54 @@ def snapshot_partition_read(spark: SparkSession, data_dir: str, country: str = "
 
 
 PARTITION_FRANCE_SQL = f"{R.LOG} SELECT wine_id, country, variety, points, price, description, ts FROM snap WHERE country = 'France'"
+
+
+# -- layout and churn reports -------------------------------------------------------------------
+def partition_skew(spark: SparkSession, data_dir: str, share_threshold: float = 0.1) -> DataFrame:
+    """Current rows per partition value and their share of the table, flagging values above
+    ``share_threshold``: such a value makes one partition folder (and any task that reads it
+    whole) much larger than the rest."""
+    snap = review_log(spark, data_dir).snapshot()
+    per = snap.groupBy(S.PARTITION).agg(F.count(F.lit(1)).alias("row_count"))
+    # One row per partition value: a small, bounded set, so the total is a window over it.
+    total = F.sum("row_count").over(Window.partitionBy())
+    return per.select(
+        S.PARTITION,
+        "row_count",
+        (F.col("row_count") / total).alias("share"),
+        ((F.col("row_count") / total) > share_threshold).alias("skewed"),
+    )
+
+
+PARTITION_SKEW_SQL = f"""{R.LOG}
+SELECT country, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share,
+  count(*) / sum(count(*)) OVER () > 0.1 AS skewed
+FROM snap GROUP BY country"""
+
+
+def hot_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The keys with the most submitted upsert rows (completed writes): how many rows, how many
+    commits they touched and how many versions were actually written. A top-``top`` report used
+    to spot keys that concentrate writes, to be salted or pre-aggregated."""
+    log = review_log(spark, data_dir)
+    submitted = log.committed_upserts().groupBy(S.KEY).agg(
+        F.count(F.lit(1)).alias("submitted"), F.count_distinct(S.COMMIT).alias("commits")
+    )
+    written = (
+        log.acceptance()
+        .where(F.col("accepted") & (F.col(S.COMMIT) != log.load_instant))
+        .groupBy(S.KEY)
+        .agg(F.count(F.lit(1)).alias("written"))
+    )
+    ranked = submitted.join(written, S.KEY, "left").select(
+        S.KEY, "submitted", "commits", F.coalesce("written", F.lit(0)).cast("bigint").alias("written")
+    )
+    return ranked.orderBy(F.col("submitted").desc(), F.col(S.KEY)).limit(top)
+
+
+HOT_KEYS_SQL = f"""{R.LOG}, {R.ACCEPTED},
+sub AS (SELECT wine_id, count(*) AS submitted, count(DISTINCT commit_time) AS commits
+        FROM review_upserts WHERE commit_time IN (SELECT instant FROM done) GROUP BY wine_id),
+wr AS (SELECT wine_id, count(*) AS written FROM acc WHERE commit_time <> (SELECT l FROM load) GROUP BY wine_id)
+SELECT sub.wine_id, submitted, commits, coalesce(written, 0) AS written
+FROM sub LEFT JOIN wr USING (wine_id) ORDER BY submitted DESC, wine_id LIMIT 20"""

@@ -218,20 +218,6 @@ class TableStore:
             S.KEY, F.col("v." + S.VERSION).alias(S.VERSION)
         )
 
-    def write_batches(self, accepted: DataFrame, commits: list[tuple]) -> None:
-        """Store many commits' accepted rows in one job (one folder per commit), then record
-        the commits. Used to import a table from its exported log."""
-        (
-            accepted.select(*S.RECORD_COLUMNS, S.COMMIT)
-            .hint("rebalance", S.COMMIT)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(S.COMMIT)
-            .parquet(self.changes_path)
-        )
-        if commits:
-            self._append_timeline(commits)
-
     def write_bookmark(self, value: str) -> str:
         """Record ``value`` as the synced-through instant: a completed upsert commit carrying
         no rows. Returns the new instant."""

@@ -126,3 +126,15 @@ def test_empty_and_tiny_k(spark, k):
     index = spark.createDataFrame([(1, [1.0] * DIM)], "wine_id bigint, vector array<float>")
     queries = spark.createDataFrame([(1, [1.0] * DIM, k)], "probe_id bigint, query_vector array<float>, k int")
     assert len(so.top_k(index, queries, DIM).collect()) == k
+
+
+def test_cosine_distance_column(spark):
+    from pyspark.sql import functions as F
+
+    from driftless.functions import cosine_distance
+
+    a, b = [1.0, 2.0, 0.0], [2.0, 1.0, 1.0]
+    df = spark.createDataFrame([(a, b), (a, [0.0, 0.0, 0.0])], "a array<float>, b array<float>")
+    got = [r[0] for r in df.select(cosine_distance(F.col("a"), F.col("b"))).collect()]
+    want = 1 - np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b))
+    assert abs(got[0] - want) < 1e-12 and got[1] is None
