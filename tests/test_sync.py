@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from driftless.operators.embed import HashingEncoder
@@ -132,3 +134,56 @@ def test_typed_batch_and_conform(spark):
     df = spark.createDataFrame([(1, 2, "x")], "wine_id int, ts int, description string")
     with pytest.raises(Exception):
         conform_batch(df)
+
+
+def test_commit_after_fixed_end_waits_for_next_sync(spark):
+    table, index = _setup(spark)
+    _changes(spark, table)
+    end = table.latest()
+    # A commit that lands after the sync fixed its end point.
+    table.upsert(spark.createDataFrame([(2, "it", None, None, None, "late arrival text", 30)], RECORD))
+    first = sync(table, index, ENC, end=end)
+    assert first.bookmark_after == end
+    assert index.table().where("wine_id = 2").first()["description"] == "crisp white lemon zest"
+    second = sync(table, index, ENC)
+    assert second.embedded == 1
+    assert index.table().where("wine_id = 2").first()["description"] == "late arrival text"
+
+
+def test_edit_batch_keeps_nulls(spark):
+    from driftless.plans.sync_jobs import edit_batch
+
+    table, _ = _setup(spark)
+    edits = spark.createDataFrame(
+        [(1, 2, "new text", "2026-01-01 00:00:00", "ed"), (2, 2, "newer", "2026-01-02 00:00:00", "ed"),
+         (3, 77, "no such key", "2026-01-01 00:00:00", None)],
+        "edit_id bigint, wine_id bigint, new_description string, submitted_at string, editor string",
+    ).withColumn("submitted_at", F.to_timestamp("submitted_at"))
+    batch, rejected = edit_batch(table.snapshot(), edits)
+    row = batch.first()
+    assert row["wine_id"] == 2 and row["description"] == "newer" and row["ts"] == 1010
+    assert row["variety"] is None and row["points"] is None
+    assert row["price"] != row["price"]  # NaN stays NaN
+    assert [r["edit_id"] for r in rejected.collect()] == [3]
+
+
+def test_reload_clears_bookmarks(spark):
+    table, index = _setup(spark)
+    assert table.bookmark() != "0"
+    table.bulk_load(spark.createDataFrame(BASE, RECORD), "00000000000000009")
+    assert table.bookmark() == "0"
+    with pytest.raises(NoBookmarkError):
+        sync(table, index, ENC)
+
+
+_text = st.sampled_from(["bold red cherry", "crisp white lemon", "oak vanilla", "", "!!", None])
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.tuples(st.integers(0, 6), _text, st.integers(0, 40)), max_size=5), min_size=1, max_size=3))
+def test_sync_matches_rebuild_after_random_commits(spark, batches):
+    table, index = _setup(spark)
+    for rows in batches:
+        table.upsert(spark.createDataFrame([(k, "fr", "v", 1.0, 1.0, t, ts) for k, t, ts in rows], RECORD))
+        sync(table, index, ENC)
+        assert _rows(index.table()) == _rows(index_rows_with_vectors(table.snapshot(), ENC))
