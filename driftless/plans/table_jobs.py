@@ -72,7 +72,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw export to vector index, as one job with one branch per stage."""
     log = review_log(spark, data_dir)
     parsed = ingest.parse_raw(log.raw)
-    snap = log.snapshot()
+    snap = mirrored_store(spark, data_dir).snapshot()
 
     def count(stage: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage).alias("stage"), "row_count")
@@ -99,7 +99,7 @@ UNION ALL SELECT 'index', count(*) FROM review_vectors"""
 # -- snapshots and versions ---------------------------------------------------------------------
 def snapshot_at_commit(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """Current version of every key as of completed commit ``at`` (default the latest)."""
-    return review_log(spark, data_dir).snapshot(at).select(*S.RECORD_COLUMNS)
+    return mirrored_store(spark, data_dir).snapshot(at).select(*S.RECORD_COLUMNS)
 
 
 SNAPSHOT_AT_LATEST_SQL = f"{R.LOG} SELECT wine_id, country, variety, points, price, description, ts FROM snap"
@@ -120,7 +120,7 @@ WHERE rn = 1"""
 
 def embedding_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows with text, projected to the columns to index (no defaults applied)."""
-    snap = review_log(spark, data_dir).snapshot()
+    snap = mirrored_store(spark, data_dir).snapshot()
     return snap.where(F.col(S.TEXT).isNotNull()).select(S.KEY, *S.ATTRIBUTES)
 
 
@@ -149,7 +149,7 @@ FROM snap WHERE description IS NOT NULL"""
 
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows of every key named by an edit request (a large key set, joined)."""
-    snap = review_log(spark, data_dir).snapshot()
+    snap = mirrored_store(spark, data_dir).snapshot()
     keys = exports.edits(spark, data_dir).select(S.KEY).distinct()
     return snap.join(bounded_broadcast(keys), S.KEY, "left_semi").select(*S.RECORD_COLUMNS)
 

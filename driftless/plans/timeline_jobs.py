@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from driftless.operators import timeline as tlo
 from driftless.plans import reference_sql as R
-from driftless.plans.common import review_log
+from driftless.plans.common import mirrored_store
 from driftless.session import fresh_dir
 from driftless.sources import exports, schemas as S
-from driftless.sources.table_store import TableStore
 
 
 def completed_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +67,11 @@ FROM marks m"""
 def write_bookmark(spark: SparkSession, data_dir: str, value: str | None = None) -> DataFrame:
     """Record a bookmark as a completed write that changes no record. Default value: the high
     water mark of the changes after the current bookmark (the current bookmark if none).
-    Works on a copy of the table's timeline; returns the new timeline row."""
-    log = review_log(spark, data_dir)
+    Works on a fork of the table (its own timeline); returns the new timeline row."""
+    table = mirrored_store(spark, data_dir).fork(fresh_dir(spark, "table"))
     if value is None:
-        b = log.bookmark
-        hw = log.changes(b).agg(F.max(S.COMMIT)).first()[0]
+        b = table.bookmark()
+        hw = table.changes(b).agg(F.max(S.COMMIT)).first()[0]
         value = hw or b
-    store = TableStore(spark, fresh_dir(spark, "timeline"))
-    log.timeline().coalesce(1).write.mode("overwrite").parquet(store.timeline_path)
-    instant = store.write_bookmark(value)
-    return store.timeline().where(F.col("instant") == instant).select("instant", "operation", "state", "bookmark")
+    instant = table.write_bookmark(value)
+    return table.timeline().where(F.col("instant") == instant).select("instant", "operation", "state", "bookmark")

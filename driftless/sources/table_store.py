@@ -121,10 +121,16 @@ class TableStore:
         return ch.join(self._completed_instants(), S.COMMIT, "left_semi").select(*S.RECORD_COLUMNS, S.COMMIT)
 
     # -- reads ----------------------------------------------------------------------------------
+    def versions(self, upto: str | None = None) -> DataFrame:
+        """Every stored version written at or before ``upto`` (default: all)."""
+        base = self.base()
+        if upto is not None:
+            base = base.where(F.col(S.COMMIT) <= upto)
+        return base.unionByName(self.batches(upto=upto))
+
     def snapshot(self, at: str | None = None) -> DataFrame:
-        at = at if at is not None else self.latest()
-        base = self.base().where(F.col(S.COMMIT) <= at)
-        return vo.latest_version(base.unionByName(self.batches(upto=at)))
+        """Winning version of every key as of commit ``at`` (default: latest), with its commit."""
+        return vo.latest_version(self.versions(at if at is not None else self.latest()))
 
     def changes(self, begin: str, end: str | None = None) -> DataFrame:
         """Latest version of every key written in (begin, end], reading no batch at or before
