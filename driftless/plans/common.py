@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import logging
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,7 @@ def imported_store(spark: SparkSession, data_dir: str, label: str = "table", upt
 # Bump when the store layout or the acceptance rule changes, so mirrors written by an older
 # version are not reused.
 MIRROR_LAYOUT = "v2"
+_MIRROR_LOCKS: dict[str, threading.Lock] = {}
 
 
 def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
@@ -48,7 +50,9 @@ def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
     folder = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
     root = f"{workspace(spark)}/driftless/mirrors/{MIRROR_LAYOUT}-{digest}"
-    return TableStore(spark, root).replay(review_log(spark, data_dir))
+    # One replay at a time per mirror within this driver (the store has a single writer).
+    with _MIRROR_LOCKS.setdefault(root, threading.Lock()):
+        return TableStore(spark, root).replay(review_log(spark, data_dir))
 
 
 def report(job: str, **counts) -> None:

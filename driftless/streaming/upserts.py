@@ -1,12 +1,12 @@
 """Keep the review table current from upsert rows arriving as a stream.
 
-The stream keeps, per key, the greatest version seen so far (``max`` of the version struct in a
-streaming aggregation, so the state holds one row per key). Each micro-batch writes the keys
-whose winner moved into its own folder ``updates/batch_id=<n>`` (overwritten on replay), after
-checking them against the loaded base. The table is the base plus all update folders, latest
-version per key. Because the merge is a maximum, late rows, repeated rows and replayed
-micro-batches cannot move a key backwards or double it. Rows of writes that are not completed
-in the timeline are ignored.
+Each micro-batch is merged into the table with ``foreachBatch``: the batch's rows of completed
+writes are reduced to one winner per key (the version order of the table), compared with the
+stored versions of those keys only, and the winners that beat them are written to the batch's
+own folder ``updates/batch_id=<n>``. The table is the base plus all update folders, latest
+version per key. The comparison reads only folders of earlier batches, so a replayed
+micro-batch rewrites exactly what it wrote before. Late rows lose to the stored version and are
+never written; repeated rows collapse. No streaming state is kept: the table is the state.
 """
 
 from __future__ import annotations
@@ -34,10 +34,34 @@ def read_export_stream(spark: SparkSession, data_dir: str, name: str, schema: T.
     return reader.parquet(data_dir)
 
 
+def _updates(table: TableStore) -> DataFrame:
+    return table._read(_UPDATES, f"{table.root}/updates", f"{table.root}/updates")
+
+
 def current_table(table: TableStore) -> DataFrame:
     """Base plus every update folder, latest version per key, with the commit that wrote it."""
-    updates = table._read(_UPDATES, f"{table.root}/updates", f"{table.root}/updates")
-    return vo.latest_version(table.base().unionByName(updates.select(*S.RECORD_COLUMNS, S.COMMIT)))
+    return vo.latest_version(table.base().unionByName(_updates(table).select(*S.RECORD_COLUMNS, S.COMMIT)))
+
+
+def merge_batch(table: TableStore, rows: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch of upsert rows into ``table`` (see the module description)."""
+    order = F.struct(*[F.col(c) for c in _ORDER])
+    best = rows.groupBy(S.KEY).agg(F.max(order).alias("v")).select(S.KEY, "v")
+    keys = best.select(S.KEY)
+    earlier = _updates(table).where(F.col("batch_id") < batch_id).select(*S.RECORD_COLUMNS, S.COMMIT)
+    stored = (
+        table.base().unionByName(earlier)
+        .join(keys, S.KEY, "left_semi")
+        .groupBy(S.KEY)
+        .agg(F.max(order).alias("s"))
+    )
+    keep = best.join(stored, S.KEY, "left").where(F.col("s").isNull() | (F.col("v") > F.col("s")))
+    (
+        keep.select(S.KEY, *[F.col("v." + c).alias(c) for c in _ORDER])
+        .select(*S.RECORD_COLUMNS, S.COMMIT)
+        .write.mode("overwrite")
+        .parquet(f"{table.root}/updates/batch_id={batch_id}")
+    )
 
 
 def start_upsert_stream(
@@ -51,21 +75,10 @@ def start_upsert_stream(
 ):
     """Start the stream that folds ``upserts`` (a streaming DataFrame) into ``table``."""
     rows = upserts.join(bounded_broadcast(completed_instants), S.COMMIT, "left_semi")
-    best = rows.groupBy(S.KEY).agg(F.max(F.struct(*[F.col(c) for c in _ORDER])).alias("v"))
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        moved = df.select(S.KEY, *[F.col("v." + c).alias(c) for c in _ORDER])
-        base = table.base().select(S.KEY, F.struct(*[F.col(c) for c in _ORDER]).alias("b"))
-        keep = moved.join(base, S.KEY, "left").where(
-            F.col("b").isNull() | (F.struct(*[F.col(c) for c in _ORDER]) > F.col("b"))
-        )
-        (
-            keep.select(*S.RECORD_COLUMNS, S.COMMIT)
-            .write.mode("overwrite")
-            .parquet(f"{table.root}/updates/batch_id={batch_id}")
-        )
-
-    writer = best.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = (
+        rows.writeStream.foreachBatch(lambda df, batch_id: merge_batch(table, df, batch_id))
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
