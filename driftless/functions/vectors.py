@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INF = float("inf")
+# The vector table's value for a missing country or variety.
+UNKNOWN = "unknown"
 
 
 def _finite(x: Column) -> Column:
@@ -53,8 +55,8 @@ def index_attribute_defaults(prefix: str = "") -> dict[str, Column]:
         return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c).cast("float")
 
     return {
-        "country": F.coalesce(F.col(prefix + "country"), F.lit("unknown")),
-        "variety": F.coalesce(F.col(prefix + "variety"), F.lit("unknown")),
+        "country": F.coalesce(F.col(prefix + "country"), F.lit(UNKNOWN)),
+        "variety": F.coalesce(F.col(prefix + "variety"), F.lit(UNKNOWN)),
         "points": num("points"),
         "price": num("price"),
     }

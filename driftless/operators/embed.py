@@ -10,8 +10,8 @@ Two encoders are provided:
 * ``HashingEncoder``: signed feature hashing of word tokens (Weinberger et al., 2009). It needs
   no weights and is exactly reproducible, so tests and small deployments can check the index
   bit for bit. It measures word overlap, not meaning.
-* ``OnnxSentenceEncoder``: a sentence-embedding model exported to ONNX (for example a
-  384-dimension MiniLM), with mean pooling and unit length, run with onnxruntime.
+* ``OnnxSentenceEncoder``: a sentence-embedding model exported to ONNX (for example a small
+  384-dimension sentence transformer), with mean pooling and unit length, run with onnxruntime.
 """
 
 from __future__ import annotations
