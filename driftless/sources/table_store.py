@@ -129,8 +129,21 @@ class TableStore:
         return base.unionByName(self.batches(upto=upto))
 
     def snapshot(self, at: str | None = None) -> DataFrame:
-        """Winning version of every key as of commit ``at`` (default: latest), with its commit."""
-        return vo.latest_version(self.versions(at if at is not None else self.latest()))
+        """Winning version of every key as of commit ``at`` (default: latest), with its commit.
+
+        Merge on read without shuffling the base: the base holds one row per key, and every
+        stored batch row beats all versions before it, so the snapshot is the latest batch row
+        of each changed key plus the base rows of all other keys. Only the batches are
+        aggregated; the base meets the changed keys in an anti join, broadcast when a count
+        proves the key set small."""
+        at = at if at is not None else self.latest()
+        changed = vo.latest_version(self.batches(upto=at))
+        return self._merge(self.base().where(F.col(S.COMMIT) <= at), changed)
+
+    @staticmethod
+    def _merge(base: DataFrame, changed: DataFrame) -> DataFrame:
+        keys = bounded_broadcast(changed.select(S.KEY))
+        return base.join(keys, S.KEY, "left_anti").unionByName(changed)
 
     def changes(self, begin: str, end: str | None = None) -> DataFrame:
         """Latest version of every key written in (begin, end], reading no batch at or before
@@ -149,8 +162,7 @@ class TableStore:
         raw_base = self._read(_BASE, self.base_path)
         part_filter = F.col(_PART).isNull() if value == "" else F.col(_PART) == value
         base = raw_base.where(part_filter).select(*S.RECORD_COLUMNS, S.COMMIT)
-        latest = vo.latest_version(base.unionByName(self.batches()))
-        return latest.where(F.col(S.PARTITION) == value)
+        return self._merge(base, vo.latest_version(self.batches())).where(F.col(S.PARTITION) == value)
 
     # -- writes ---------------------------------------------------------------------------------
     def _append_timeline(self, rows: list[tuple]) -> None:
