@@ -65,7 +65,7 @@ def acceptance(versions: DataFrame) -> DataFrame:
 
 
 def accept_batch(stored: DataFrame, batch: DataFrame, instant: str) -> DataFrame:
-    """The rows one upsert batch writes against the stored versions (S6).
+    """The rows one upsert batch writes against the stored versions.
 
     ``stored`` needs only the key and ``ts`` of each stored key; ``batch`` holds the submitted
     rows of the commit. Repeats and losers inside the batch collapse to the batch winner.

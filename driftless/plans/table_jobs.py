@@ -129,7 +129,7 @@ SELECT wine_id, country, variety, points, price, description FROM snap WHERE des
 
 
 def conform_index_rows(rows: DataFrame) -> DataFrame:
-    """Apply the vector table's attribute defaults and single precision (P9-P11)."""
+    """Apply the vector table's attribute defaults and single precision."""
     d = index_attribute_defaults()
     return rows.select(S.KEY, d["country"].alias("country"), d["variety"].alias("variety"),
                        d["points"].alias("points"), d["price"].alias("price"), S.TEXT)
