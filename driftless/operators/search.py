@@ -246,15 +246,22 @@ def top_k(
     filters: bool = False,
     cells: dict | None = None,
     carry_text: bool = False,
+    merge_buckets: int | None = None,
 ) -> DataFrame:
     """Exact (or cell-restricted) top-k per query.
 
     Returns ``qid, rank, wine_id, distance`` (and ``description`` with ``carry_text``): up to
     k rows per query, one per key. ``filters`` applies each query's ``country_filter`` and
     ``max_price``; ``cells`` maps a query id to the cells it may probe (index rows need a
-    ``cell`` column).
+    ``cell`` column). ``merge_buckets`` sets the first-level merge groups (default: one level,
+    or two when the index has more than ``TWO_LEVEL_PARTITIONS`` partitions).
     """
     qcols = [id_col, vector_col] + ([k_col] if k_col else [])
+    if merge_buckets is None:
+        parts_out = max(spread(index.select(S.KEY)).rdd.getNumPartitions(), 1)
+        merge_buckets = 1
+        if parts_out > TWO_LEVEL_PARTITIONS:
+            merge_buckets = max(2, (parts_out * 50) // MERGE_GROUP_ROWS)
     if filters:
         qcols += ["country_filter", "max_price"]
     parts = []
@@ -273,7 +280,7 @@ def top_k(
     cand = parts[0]
     for p in parts[1:]:
         cand = cand.unionByName(p)
-    return _finish(cand, carry_text)
+    return _finish(cand, carry_text, merge_buckets)
 
 
 def _empty_result(index: DataFrame, carry_text: bool) -> DataFrame:
@@ -281,15 +288,34 @@ def _empty_result(index: DataFrame, carry_text: bool) -> DataFrame:
     return index.sparkSession.createDataFrame([], schema)
 
 
-def _finish(cand: DataFrame, carry_text: bool) -> DataFrame:
+# Above this many scored partitions, candidates are merged in two levels (see ``_finish``).
+TWO_LEVEL_PARTITIONS = 4096
+# Candidate rows a first-level merge group should hold, at most about.
+MERGE_GROUP_ROWS = 200_000
+
+
+def _finish(cand: DataFrame, carry_text: bool, buckets: int = 1) -> DataFrame:
     """One entry per (query, key) at its smallest distance, then the first k per query by
-    (distance, key). Without text the per-key step is a hash aggregate on fixed-width values."""
+    (distance, key). Without text the per-key step is a hash aggregate on fixed-width values.
+
+    With ``buckets > 1`` the top k is first taken per (query, key-hash bucket), then per query
+    over ``buckets x k`` rows, so no window task holds ``partitions x k`` rows. All rows of a
+    key fall in one bucket, so the result is the same."""
     if carry_text:
         best = cand.groupBy("qid", S.KEY).agg(
             F.min(F.struct("distance", S.TEXT)).alias("b"), F.max("k").alias("k")
         ).select("qid", S.KEY, "k", F.col("b.distance").alias("distance"), F.col("b." + S.TEXT).alias(S.TEXT))
     else:
         best = cand.groupBy("qid", S.KEY).agg(F.min("distance").alias("distance"), F.max("k").alias("k"))
+    if buckets > 1:
+        bucket = F.pmod(F.xxhash64(S.KEY), F.lit(buckets))
+        first = Window.partitionBy("qid", "bucket").orderBy(F.col("distance"), F.col(S.KEY))
+        best = (
+            best.withColumn("bucket", bucket)
+            .withColumn("rank", F.row_number().over(first))
+            .where(F.col("rank") <= F.col("k"))
+            .drop("bucket", "rank")
+        )
     w = Window.partitionBy("qid").orderBy(F.col("distance"), F.col(S.KEY))
     ranked = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
     cols = ["qid", F.col("rank").cast("int").alias("rank"), S.KEY, "distance"]

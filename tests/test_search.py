@@ -138,3 +138,13 @@ def test_cosine_distance_column(spark):
     got = [r[0] for r in df.select(cosine_distance(F.col("a"), F.col("b"))).collect()]
     want = 1 - np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b))
     assert abs(got[0] - want) < 1e-12 and got[1] is None
+
+
+def test_two_level_merge_equals_one_level(spark):
+    rng = np.random.default_rng(8)
+    index, _ = _index(spark, rng)
+    qs = [(i, [float(x) for x in rng.normal(size=DIM)], k) for i, k in enumerate([3, 10, 40])]
+    queries = spark.createDataFrame(qs, "probe_id bigint, query_vector array<float>, k int")
+    one = sorted(tuple(r) for r in so.top_k(index, queries, DIM, merge_buckets=1, carry_text=True).collect())
+    two = sorted(tuple(r) for r in so.top_k(index, queries, DIM, merge_buckets=7, carry_text=True).collect())
+    assert one == two
