@@ -1,7 +1,7 @@
 """Group near-duplicate documents by SimHash fingerprints of their word shingles.
 
 Two fingerprints are linked when at most two of their 64 bits differ. To find links without comparing
-pairs, every fingerprint is mapped to its counts of set bits in 16 segments. The Manhattan distance
+pairs, every fingerprint is mapped to its counts of set bits in 22 segments. The Manhattan distance
 of two such count vectors never exceeds the number of differing bits, so linked fingerprints lie at
 distance 2 or less on that grid and share a grid point within one step of both. A range join on the
 grid keeps the fingerprints that have such a neighbour. They are then verified exactly: fingerprints
@@ -22,7 +22,6 @@ from driftless.session import workspace
 
 SHINGLE = 3
 MAX_BITS = 2
-SEGMENTS, SEGMENT_BITS = 16, 4
 HASHES_AT_ONCE = 1 << 16
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -59,12 +58,13 @@ def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def grid_points(bits: str) -> str:
-    """SQL for the grid points within one step of a fingerprint. A point is a long whose 16
-    hexadecimal digits are the segments' counts of set bits."""
-    lowest = int("1" * SEGMENTS, 16)  # the lowest bit of every segment
-    home = " + ".join(f"(shiftrightunsigned({bits}, {i}) & {lowest}L)" for i in range(SEGMENT_BITS))
-    steps = ", ".join(f"home + {1 << SEGMENT_BITS * i}L, home - {1 << SEGMENT_BITS * i}L" for i in range(SEGMENTS))
-    return f"transform(array({home}), home -> array(home, {steps}))[0]"
+    """SQL for the grid points within one step of a fingerprint. A point is a long whose octal digits
+    are the set bits counted in 21 segments of three bits; its highest bit is the fingerprint's own,
+    a segment for itself."""
+    lowest = int("1" * 21, 8)  # the lowest bit of every segment
+    home = " + ".join(f"(shiftrightunsigned({bits}, {i}) & {lowest}L)" for i in range(3))
+    steps = ", ".join(f"(home + {8**i}L) ^ top, (home - {8**i}L) ^ top" for i in range(21))
+    return f"transform(array(struct({home} as home, {bits} & shiftleft(1L, 63) as top)), p -> array(p.home ^ p.top, p.home ^ p.top ^ shiftleft(1L, 63), {steps.replace('home', 'p.home').replace('top', 'p.top')}))[0]"
 
 
 def find_links(fingerprints: DataFrame) -> DataFrame:
