@@ -20,8 +20,8 @@ from driftless.llm.languages import is_held_out
 from driftless.llm.sequences import Steps, sums
 
 TEXTS_AT_ONCE = 2000
-# The model is fitted on at most so many labelled documents, none with more lines than this.
-FITTED_DOCUMENTS, FITTED_LINES = 4000, 500
+# The model is fitted on at most so many documents of each label, none with more lines than this.
+FITTED_DOCUMENTS, FITTED_LINES = 2000, 500
 PASSES, STEP, SHRINKAGE = 300, 0.1, 1e-3
 
 # Kinds of bytes whose share of a line is a feature; bytes beyond ASCII count as letters.
@@ -97,7 +97,9 @@ def fit_lines(texts: pa.Array, labels: np.ndarray) -> LineModel:
     """Fit the chain to documents whose lines all take the document's label, by gradient ascent, and
     then the scale on which a mean marginal becomes a document's score. Without labels of both kinds,
     every line is as good as unknown."""
-    lines = cut_lines(texts)
+    # In small parts, as taking a text apart needs many times its size.
+    parts = [cut_lines(texts.slice(i, 200)) for i in range(0, max(1, len(texts)), 200)]
+    lines = Lines(*(np.concatenate(values) for values in zip(*parts)))
     fresh = LineModel(np.zeros(lines.features.shape[1]), np.zeros((2, 2)), (4.0, -2.0))
     if len(set(labels.tolist())) < 2:
         return fresh

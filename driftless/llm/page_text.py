@@ -61,8 +61,9 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        if tag in ("p", "li") and any(t == tag for t, _, _ in self.open[-3:]):
-            self.handle_endtag(tag)  # the next paragraph or item ends the one before
+        block = next(t for t, _, _ in reversed(self.open) if t not in INLINE)
+        if tag not in INLINE and (block == "p" or block == tag == "li"):
+            self.handle_endtag(block)  # a paragraph or item without an end tag
         _, part, hidden = self.open[-1]
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         if part is not False:
