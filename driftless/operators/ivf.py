@@ -171,22 +171,23 @@ def train_centroids(
             new[full] = sums[full] / np.linalg.norm(sums[full], axis=1, keepdims=True)
             if empty.size:
                 # Reseed an empty cell with the row farthest from its centroid.
+                # Every partition offers one row; of equally far ones the first partition's counts.
                 far = (
-                    stats.where(F.col("cell") == -1)
-                    .orderBy(F.col("far").desc(), "pos")
-                    .limit(dim)
-                    .collect()
+                    stats.withColumn("part", F.spark_partition_id())
+                    .where(F.col("cell") == -1)
+                    .groupBy("part")
+                    .agg(F.max("far").alias("far"), F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("row"))
+                    .orderBy(F.col("far").desc(), "part")
+                    .first()
                 )
-                v = np.zeros(dim)
-                for r in far:
-                    v[r["pos"]] = r["value"]
+                v = np.array([x["value"] for x in far["row"]])
                 new[empty[0]] = v / np.linalg.norm(v)
             bc.unpersist()
             moved = float(np.max(np.abs(new - cent)))
             cent = new
             if moved <= tol and not empty.size:
-                break
-        return cent, counts
+                return cent, counts
+        raise RuntimeError(f"the centroids still moved by {moved:.2g} after {max_iter} passes; allow more or fewer cells")
     finally:
         rows.unpersist()
 

@@ -235,6 +235,10 @@ def blocks(queries: DataFrame, columns: list[str], id_col: str) -> Iterator[list
         yield tagged.where(F.col("_block") == b).select(*columns).collect()
 
 
+# Groups in which a query's candidates are merged before the last merge.
+MERGE_BUCKETS = 16
+
+
 def top_k(
     index: DataFrame,
     queries: DataFrame,
@@ -246,22 +250,17 @@ def top_k(
     filters: bool = False,
     cells: dict | None = None,
     carry_text: bool = False,
-    merge_buckets: int | None = None,
+    merge_buckets: int = MERGE_BUCKETS,
 ) -> DataFrame:
     """Exact (or cell-restricted) top-k per query.
 
     Returns ``qid, rank, wine_id, distance`` (and ``description`` with ``carry_text``): up to
     k rows per query, one per key. ``filters`` applies each query's ``country_filter`` and
     ``max_price``; ``cells`` maps a query id to the cells it may probe (index rows need a
-    ``cell`` column). ``merge_buckets`` sets the first-level merge groups (default: one level,
-    or two when the index has more than ``TWO_LEVEL_PARTITIONS`` partitions).
+    ``cell`` column). ``merge_buckets`` sets how many groups per query
+    are merged first (see ``_finish``).
     """
     qcols = [id_col, vector_col] + ([k_col] if k_col else [])
-    if merge_buckets is None:
-        parts_out = max(spread(index.select(S.KEY)).rdd.getNumPartitions(), 1)
-        merge_buckets = 1
-        if parts_out > TWO_LEVEL_PARTITIONS:
-            merge_buckets = max(2, (parts_out * 50) // MERGE_GROUP_ROWS)
     if filters:
         qcols += ["country_filter", "max_price"]
     parts = []
@@ -288,12 +287,6 @@ def _empty_result(index: DataFrame, carry_text: bool) -> DataFrame:
     return index.sparkSession.createDataFrame([], schema)
 
 
-# Above this many scored partitions, candidates are merged in two levels (see ``_finish``).
-TWO_LEVEL_PARTITIONS = 4096
-# Candidate rows a first-level merge group should hold, at most about.
-MERGE_GROUP_ROWS = 200_000
-
-
 def _finish(cand: DataFrame, carry_text: bool, buckets: int = 1) -> DataFrame:
     """One entry per (query, key) at its smallest distance, then the first k per query by
     (distance, key). Without text the per-key step is a hash aggregate on fixed-width values.

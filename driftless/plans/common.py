@@ -9,6 +9,7 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftless.operators.ingest import DEFAULT_LOAD_TS
 from driftless.session import fresh_dir, workspace
@@ -48,11 +49,14 @@ def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
     the mirror has not recorded yet (the log is append-only), so the first call imports the
     whole log and later calls cost a timeline read. Writers use ``imported_store`` instead."""
     folder = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
-    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
+    log_now = review_log(spark, data_dir)
+    # A reload starts a new mirror: another load instant, or newer files of the raw export.
+    written = spark.read.parquet(f"{data_dir}/review_raw.parquet").agg(F.max("_metadata.file_modification_time")).first()[0]
+    digest = hashlib.sha1(f"{folder} {log_now.load_instant} {written}".encode("utf-8")).hexdigest()[:16]
     root = f"{workspace(spark)}/driftless/mirrors/{MIRROR_LAYOUT}-{digest}"
     # One replay at a time per mirror within this driver (the store has a single writer).
     with _MIRROR_LOCKS.setdefault(root, threading.Lock()):
-        return TableStore(spark, root).replay(review_log(spark, data_dir))
+        return TableStore(spark, root).replay(log_now)
 
 
 def report(job: str, **counts) -> None:

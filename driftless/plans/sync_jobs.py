@@ -90,13 +90,11 @@ def sync(
     embedded = 0
     if not replayed:
         changes = table.changes(b, e)
-        fresh = index_rows_with_vectors(changes, encoder)
-        pid = index.patch(changes.select(S.KEY), fresh, b, e)
-        counts = {r["deleted"]: r["n"] for r in index.patch_rows().where(F.col("patch_id") == pid)
-                  .groupBy("deleted").agg(F.count(F.lit(1)).alias("n")).collect()}
-        embedded = counts.get(False, 0)
-        if not counts.get(True, 0):
-            # Nothing changed after the bookmark: the empty patch is harmless, the bookmark stays.
+        if not changes.isEmpty():
+            pid = index.patch(changes.select(S.KEY), index_rows_with_vectors(changes, encoder), b, e)
+            embedded = index.patch_rows().where((F.col("patch_id") == pid) & ~F.col("deleted")).count()
+        elif probes is None:
+            # Nothing to sync: neither a patch nor a bookmark, which would be a commit of its own.
             return SyncResult(b, b, 0, None, False, False)
     if stop_before_bookmark:
         raise SyncInterrupted(f"patch for ({b}, {e}] written, bookmark not moved")

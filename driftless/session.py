@@ -50,12 +50,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 def spread(df: DataFrame) -> DataFrame:
     """Give a CPU-heavy step (embedding, scoring, clustering) at least one partition per core.
-    Large scanned inputs already have more partitions than cores and pass through unchanged; a
-    small input read from a single file is spread round-robin so every core works on it. The
-    output of an aggregate reports a single partition before adaptive execution sizes it, so it
-    is spread too: one round-robin shuffle of rows that are about to be embedded or scored,
-    small next to the work that follows."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    Scanned inputs with more partitions than cores pass through unchanged. Rows that come out of a
+    shuffle or join are dealt out anew, as their number of partitions is only known once that has
+    run, and asking for it here would run it twice."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)

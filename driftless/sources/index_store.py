@@ -94,7 +94,7 @@ class IndexStore:
 
     def patch_ranges(self) -> list[tuple[int, str, str]]:
         rows = self.meta().where(F.col("kind") == "patch").select("id", "begin", "end").collect()
-        return sorted((r["id"], r["begin"], r["end"]) for r in rows)
+        return sorted(((r["id"], r["begin"], r["end"]) for r in rows), key=lambda r: r[0])
 
     def centroids(self) -> np.ndarray | None:
         rows = self._read(CENTROIDS, f"{self.root}/centroids").orderBy("cell").collect()
@@ -118,7 +118,9 @@ class IndexStore:
             rows = ivf.assign(rows.select(*S.INDEX_COLUMNS), cent, dim)
         else:
             rows = rows.select(*S.INDEX_COLUMNS).withColumn("cell", F.lit(0))
-        rows.hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(f"{self.root}/base")
+        if cells > 1:
+            rows = rows.hint("rebalance", "cell")  # one cell needs no shuffle
+        rows.write.mode("overwrite").partitionBy("cell").parquet(f"{self.root}/base")
         now = dt.datetime.now(dt.timezone.utc)
         row = ("build", 0, encoder_name, dim, cells, None, None, now)
         self._append_meta(row)
@@ -187,6 +189,8 @@ class IndexStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         out.write.mode("overwrite").parquet(f"{self.root}/patches/patch_id={pid}")
+        # Only a patch that replaces its keys can stand for a finished sync of its commit range.
+        begin, end = (begin, end) if remove else (None, None)
         self._append_meta(("patch", pid, info["encoder"], info["dim"], info["cells"], begin, end,
                            dt.datetime.now(dt.timezone.utc)))
         return pid

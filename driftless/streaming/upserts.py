@@ -1,12 +1,10 @@
 """Keep the review table current from upsert rows arriving as a stream.
 
-Each micro-batch is merged into the table with ``foreachBatch``: the batch's rows of completed
-writes are reduced to one winner per key (the version order of the table), compared with the
-stored versions of those keys only, and the winners that beat them are written to the batch's
-own folder ``updates/batch_id=<n>``. The table is the base plus all update folders, latest
-version per key. The comparison reads only folders of earlier batches, so a replayed
-micro-batch rewrites exactly what it wrote before. Late rows lose to the stored version and are
-never written; repeated rows collapse. No streaming state is kept: the table is the state.
+Each micro-batch is reduced to one winner per key and write (the version order of the table) and
+lands in a folder of its own, ``updates/batch_id=<n>``; a replayed micro-batch rewrites the same
+folder. The table is the base plus the updates of completed writes, latest version per key. Rows
+may thus arrive before or after their write completes, and late or repeated rows change nothing.
+No streaming state is kept: the table is the state.
 """
 
 from __future__ import annotations
@@ -27,56 +25,47 @@ _UPDATES = T.StructType([*S.UPSERT.fields, T.StructField("batch_id", T.LongType(
 
 def read_export_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                        max_files: int | None = None) -> DataFrame:
-    """A file stream over one exported table in ``data_dir`` (new files are new rows)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A file stream over one exported table in ``data_dir``, stored as one file or as a folder of
+    part files (new files are new rows). Fails if there is no such table."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    if status.isDirectory():
+        return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _updates(table: TableStore) -> DataFrame:
     return table._read(_UPDATES, f"{table.root}/updates", f"{table.root}/updates")
 
 
-def current_table(table: TableStore) -> DataFrame:
-    """Base plus every update folder, latest version per key, with the commit that wrote it."""
-    return vo.latest_version(table.base().unionByName(_updates(table).select(*S.RECORD_COLUMNS, S.COMMIT)))
+def current_table(table: TableStore, completed_instants: DataFrame) -> DataFrame:
+    """Base plus the updates of the completed writes (``commit_time``), latest version per key, with
+    the commit that wrote it."""
+    updates = _updates(table).join(bounded_broadcast(completed_instants), S.COMMIT, "left_semi")
+    return vo.latest_version(table.base().unionByName(updates.select(*S.RECORD_COLUMNS, S.COMMIT)))
 
 
 def merge_batch(table: TableStore, rows: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of upsert rows into ``table`` (see the module description)."""
-    order = F.struct(*[F.col(c) for c in _ORDER])
-    best = rows.groupBy(S.KEY).agg(F.max(order).alias("v")).select(S.KEY, "v")
-    keys = best.select(S.KEY)
-    earlier = _updates(table).where(F.col("batch_id") < batch_id).select(*S.RECORD_COLUMNS, S.COMMIT)
-    stored = (
-        table.base().unionByName(earlier)
-        .join(keys, S.KEY, "left_semi")
-        .groupBy(S.KEY)
-        .agg(F.max(order).alias("s"))
-    )
-    keep = best.join(stored, S.KEY, "left").where(F.col("s").isNull() | (F.col("v") > F.col("s")))
-    (
-        keep.select(S.KEY, *[F.col("v." + c).alias(c) for c in _ORDER])
-        .select(*S.RECORD_COLUMNS, S.COMMIT)
-        .write.mode("overwrite")
-        .parquet(f"{table.root}/updates/batch_id={batch_id}")
-    )
+    """Land the winners of one micro-batch (see the module description)."""
+    order = F.struct(*[F.col(c) for c in _ORDER if c != S.COMMIT])
+    best = rows.groupBy(S.KEY, S.COMMIT).agg(F.max(order).alias("v")).select(S.KEY, S.COMMIT, "v.*")
+    best.select(*S.RECORD_COLUMNS, S.COMMIT).write.mode("overwrite").parquet(f"{table.root}/updates/batch_id={batch_id}")
 
 
 def start_upsert_stream(
     spark: SparkSession,
     upserts: DataFrame,
-    completed_instants: DataFrame,
     table: TableStore,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ):
     """Start the stream that folds ``upserts`` (a streaming DataFrame) into ``table``."""
-    rows = upserts.join(bounded_broadcast(completed_instants), S.COMMIT, "left_semi")
     writer = (
-        rows.writeStream.foreachBatch(lambda df, batch_id: merge_batch(table, df, batch_id))
+        upserts.writeStream.foreachBatch(lambda df, batch_id: merge_batch(table, df, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -91,6 +80,6 @@ def upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table.bulk_load(log.base(), log.load_instant)
     done = tlo.completed(log.timeline()).select(F.col("instant").alias(S.COMMIT))
     stream = read_export_stream(spark, data_dir, "review_upserts", S.UPSERT)
-    q = start_upsert_stream(spark, stream, done, table, f"{table.root}/_checkpoint")
+    q = start_upsert_stream(spark, stream, table, f"{table.root}/_checkpoint")
     q.awaitTermination()
-    return current_table(table)
+    return current_table(table, done)

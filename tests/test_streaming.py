@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from driftless.operators import timeline as tlo
@@ -26,9 +27,9 @@ def test_upsert_stream_restart_changes_nothing(spark):
     done = tlo.completed(log.timeline()).select(F.col("instant").alias(S.COMMIT))
     ck = f"{table.root}/_checkpoint"
     for _ in range(2):
-        q = start_upsert_stream(spark, read_export_stream(spark, _dir(), "review_upserts", S.UPSERT), done, table, ck)
+        q = start_upsert_stream(spark, read_export_stream(spark, _dir(), "review_upserts", S.UPSERT), table, ck)
         q.awaitTermination()
-    got = sorted(tuple(r) for r in current_table(table).collect())
+    got = sorted(tuple(r) for r in current_table(table, done).collect())
     want = sorted(tuple(r) for r in log.snapshot().collect())
     assert len(got) == len(want)
     assert [r[0] for r in got] == [r[0] for r in want]
@@ -47,3 +48,20 @@ def test_change_feed_resumes_without_repeats(spark):
     log = ReviewLog.read(spark, _dir())
     assert second.bookmark() == log.bookmark
     assert exports.timeline(spark, _dir()).where(F.col("state") == S.COMPLETED).count() == tl.count()
+
+
+def test_folder_exports_and_late_completion(spark):
+    """Part files in a folder stream like one file, and rows count once their write completes."""
+    log = ReviewLog.read(spark, _dir())
+    folder = tempfile.mkdtemp(prefix="parts-")
+    exports.upsert_log(spark, _dir()).select(*S.UPSERT.fieldNames()).repartition(3).write.parquet(f"{folder}/review_upserts.parquet")
+    table = TableStore(spark, tempfile.mkdtemp(prefix="s-"))
+    table.bulk_load(log.base(), log.load_instant)
+    start_upsert_stream(spark, read_export_stream(spark, folder, "review_upserts", S.UPSERT), table, f"{table.root}/_checkpoint").awaitTermination()
+    done = tlo.completed(log.timeline()).select(F.col("instant").alias(S.COMMIT))
+    early = current_table(table, done.where(F.col(S.COMMIT) <= log.load_instant))
+    assert early.where(F.col(S.COMMIT) > log.load_instant).count() == 0
+    got = sorted((r[S.KEY], r[S.COMMIT]) for r in current_table(table, done).collect())
+    assert got == sorted((r[S.KEY], r[S.COMMIT]) for r in log.snapshot().collect())
+    with pytest.raises(Exception, match="review_missing"):
+        read_export_stream(spark, folder, "review_missing", S.UPSERT)

@@ -187,3 +187,27 @@ def test_sync_matches_rebuild_after_random_commits(spark, batches):
         table.upsert(spark.createDataFrame([(k, "fr", "v", 1.0, 1.0, t, ts) for k, t, ts in rows], RECORD))
         sync(table, index, ENC)
         assert _rows(index.table()) == _rows(index_rows_with_vectors(table.snapshot(), ENC))
+
+
+def test_idle_syncs_write_nothing(spark):
+    table, index = _setup(spark)
+    _changes(spark, table)
+    sync(table, index, ENC)
+    writes, patches = table.timeline().count(), index.meta().count()
+    for _ in range(4):
+        assert not sync(table, index, ENC).moved
+    assert (table.timeline().count(), index.meta().count()) == (writes, patches)
+    # A gated sync checks its probes even when no key changed.
+    probes = spark.createDataFrame([(1, "zesty sauvignon", 5), (2, "zesty sauvignon", 4)], "probe_id long, probe_text string, expected_wine_id long")
+    assert sync(table, index, ENC, probes=probes).unhealthy == 1
+    assert sync(table, index, ENC, probes=probes.where("probe_id = 1")).moved
+
+
+def test_append_does_not_pass_for_a_sync(spark):
+    table, index = _setup(spark)
+    _changes(spark, table)
+    e, b, _ = table.state()
+    fresh = index_rows_with_vectors(table.changes(b, e), ENC)
+    index.patch(fresh.select(S.KEY), fresh, b, e, remove=False)
+    assert not sync(table, index, ENC).replayed
+    assert _rows(index.table()) == _rows(index_rows_with_vectors(table.snapshot(), ENC))
