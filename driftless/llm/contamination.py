@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftless.llm.bitmaps import bit_is_set, build_bitmap
-from driftless.session import bounded_broadcast
+from driftless.session import bounded_broadcast, workspace
 
 # Word offsets that each seed compares. Together the two seeds hit every stretch of 13 words in
 # which any two words were replaced.
@@ -58,6 +58,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     13 words, null texts and rows without an id share none. Items with equal words are reported
     under the smallest item_id. Repeated document rows give one row. Other columns are ignored.
     """
+    workspace(docs.sparkSession)
     items = (
         benchmark.select("item_id", words(F.col("text")).alias("tokens"))
         .where(F.col("item_id").isNotNull() & (F.size("tokens") >= STRETCH))

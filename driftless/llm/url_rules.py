@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftless.llm.bitmaps import bit_is_set, build_bitmap
+from driftless.session import workspace
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Filters travel inside the query plan, so the rule list is bounded. A level takes about 1.5 bits
@@ -90,6 +91,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, universe_rows: int) ->
     """Filter levels that tell the ``key`` values of ``listed`` (at most MAX_RULES) from all other
     keys of ``universe``, which may repeat. The first level is sized so that about as many foreign
     keys pass as are listed; every later level is smaller still."""
+    workspace(listed.sparkSession)
     count = listed.count()
     if not count:
         return []
