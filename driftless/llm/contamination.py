@@ -79,15 +79,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_word")).distinct()
         .checkpoint()
     )
-    equal = F.filter(F.sequence(F.lit(0), F.size("item_tokens") - 1), lambda p: F.get("item_tokens", p) == F.when(p + F.col("doc_word") >= 0, F.get("tokens", p + F.col("doc_word"))))
+    # Both sides cut to where they overlap under the alignment, then compared word by word.
+    from_doc = F.slice("tokens", F.greatest("doc_word", F.lit(0)) + 1, F.size("item_tokens"))
+    from_item = F.slice("item_tokens", F.greatest(-F.col("doc_word"), F.lit(0)) + 1, F.size("item_tokens"))
+    equal = F.array_compact(F.transform(F.zip_with(from_doc, from_item, lambda a, b: a == b), lambda same, at: F.when(same, at)))
+    # Bound to a name inside the expression, as it would otherwise be worked out anew for every position.
+    judged = F.get(F.transform(F.array(equal), lambda at: F.when(
+        F.exists(F.sequence(F.lit(0), F.size(at)), lambda i: F.get(at, i + MATCHED - 1) - F.get(at, i) < STRETCH), F.size(at))), F.lit(0))
     return (
         docs.select("doc_id", "text").join(bounded_broadcast(proposed), "doc_id")
         .join(bounded_broadcast(items.withColumnRenamed("tokens", "item_tokens")), "item_id")
         .withColumn("tokens", words(F.col("text")))
-        .select("doc_id", "item_id", "doc_word", equal.alias("equal"))
-        .where(F.exists(F.sequence(F.lit(0), F.size("equal")), lambda i: F.get("equal", i + MATCHED - 1) - F.get("equal", i) < STRETCH))
+        .select("doc_id", "item_id", "doc_word", judged.alias("matched_words"))
+        .where(F.col("matched_words").isNotNull())
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct(F.size("equal").alias("matched_words"), "doc_word")).alias("best"))
+        .agg(F.max(F.struct("matched_words", "doc_word")).alias("best"))
         .select("doc_id", "item_id", "best.matched_words", "best.doc_word")
     )
 
