@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import logging
 import os
 import threading
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from driftless.operators.ingest import DEFAULT_LOAD_TS
 from driftless.session import fresh_dir, workspace
 from driftless.sources.review_log import ReviewLog
-from driftless.sources.table_store import TableStore
+from driftless.sources.table_store import CompletedLate, TableStore
 
 log = logging.getLogger("driftless")
 
@@ -38,7 +39,7 @@ def imported_store(spark: SparkSession, data_dir: str, label: str = "table", upt
 
 # Bump when the store layout or the acceptance rule changes, so mirrors written by an older
 # version are not reused.
-MIRROR_LAYOUT = "v2"
+MIRROR_LAYOUT = "v3"
 _MIRROR_LOCKS: dict[str, threading.Lock] = {}
 
 
@@ -47,7 +48,8 @@ def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
 
     One mirror per export folder lives under the workspace. Each call replays only the commits
     the mirror has not recorded yet (the log is append-only), so the first call imports the
-    whole log and later calls cost a timeline read. Writers use ``imported_store`` instead."""
+    whole log and later calls cost a timeline read. A write that completes after later ones were
+    mirrored starts the next mirror. Writers use ``imported_store`` instead."""
     folder = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     log_now = review_log(spark, data_dir)
     # A reload starts a new mirror: another load instant, or newer files of the raw export.
@@ -56,7 +58,11 @@ def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
     root = f"{workspace(spark)}/driftless/mirrors/{MIRROR_LAYOUT}-{digest}"
     # One replay at a time per mirror within this driver (the store has a single writer).
     with _MIRROR_LOCKS.setdefault(root, threading.Lock()):
-        return TableStore(spark, root).replay(log_now)
+        for number in itertools.count():
+            try:
+                return TableStore(spark, f"{root}/{number}").replay(log_now)
+            except CompletedLate as late:
+                log.info("mirror %d of %s is out of date: %s", number, folder, late)
 
 
 def report(job: str, **counts) -> None:

@@ -60,10 +60,12 @@ def build_index(table: TableStore, root: str, encoder, centroids: DataFrame | No
     """Full build: fix ``e`` first, embed the snapshot at ``e`` into a new index at ``root``,
     then write bookmark ``e`` once the index is complete."""
     e = table.latest()
-    rows = index_rows_with_vectors(table.snapshot(e), encoder)
+    snapshot = table.snapshot(e)
+    rows = index_rows_with_vectors(snapshot, encoder)
     index = IndexStore(table.spark, root).create(rows, encoder.name, encoder.dim, centroids)
     table.write_bookmark(e)
-    report("build_index", bookmark=e, index_rows=index.base().count())
+    embedded = snapshot.where(F.col(S.TEXT).isNotNull()).count()
+    report("build_index", bookmark=e, embedding_input=embedded, index_rows=index.base().count())
     return index
 
 
@@ -111,12 +113,15 @@ def sync(
 
 
 def _stores(spark: SparkSession, data_dir: str) -> tuple[TableStore, IndexStore]:
-    """The table imported from its exported log, and the exported vector table as an index."""
-    table = imported_store(spark, data_dir)
-    index = IndexStore(spark, fresh_dir(spark, "index")).create(
-        exports.vectors(spark, data_dir), HashingEncoder(INDEX_DIM).name, INDEX_DIM
+    """The table imported from its exported log, and an index on the exported vector table."""
+    return imported_store(spark, data_dir), exported_index(spark, data_dir)
+
+
+def exported_index(spark: SparkSession, data_dir: str) -> IndexStore:
+    """A writable index on the exported vector table, which is read in place."""
+    return IndexStore(spark, fresh_dir(spark, "index")).adopt(
+        exports.table_path(data_dir, "review_vectors"), HashingEncoder(INDEX_DIM).name, INDEX_DIM
     )
-    return table, index
 
 
 def sync_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +192,26 @@ def full_refresh(spark: SparkSession, data_dir: str, dim: int = BUILD_DIM) -> Da
     return index.table()
 
 
+def sync_after_source_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the table from the raw export, which discards its history and bookmarks, and try to
+    sync the index from before. The sync refuses and changes nothing; one row reports that the
+    index must be rebuilt and how many records that embeds."""
+    from driftless.plans.table_jobs import load_table
+
+    table = load_table(spark, exports.raw_reviews(spark, data_dir), fresh_dir(spark, "reviews"))
+    index = exported_index(spark, data_dir)
+    try:
+        sync(table, index, HashingEncoder(INDEX_DIM))
+        status = "synced"
+    except tlo.NoBookmarkError:
+        status = "rebuild_required"
+    to_embed = table.snapshot().where(F.col(S.TEXT).isNotNull()).count()
+    return spark.createDataFrame(
+        [(table.bookmark(), status, index.table().count(), to_embed)],
+        "bookmark string, status string, index_rows bigint, rows_to_embed bigint",
+    )
+
+
 def edit_batch(snapshot: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Turn text edits into one upsert batch: per key the latest edit (by submission time, then
     edit id) replaces the text; other fields are kept and the version moves up by 1000. Edits
@@ -268,6 +293,10 @@ REFRESHED_INDEX_SQL = f"""WITH {R.PARSED}, {R.BASE},
 {R.embed_cte('fe', "SELECT wine_id AS id, description AS text FROM base", BUILD_DIM)}
 SELECT s.wine_id, {R.conformed('s')}, s.description, fe.vector FROM base s JOIN fe ON fe.id = s.wine_id"""
 
+REBUILD_REPORT_SQL = f"""WITH {R.PARSED}, {R.BASE}
+SELECT '0' AS bookmark, 'rebuild_required' AS status, (SELECT count(*) FROM review_vectors) AS index_rows,
+  (SELECT count(*) FROM base) AS rows_to_embed"""
+
 EDIT_BATCH_SQL = f"""{R.LOG}, {R.EDIT_BATCH} SELECT * FROM eb"""
 
 EDIT_THEN_SEARCH_SQL = f"""{R.LOG}, {R.EDIT_BATCH},

@@ -8,13 +8,15 @@ back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftless.functions import index_attribute_defaults
 from driftless.operators import ingest, timeline as tlo, versions as vo
 from driftless.plans import reference_sql as R
-from driftless.plans.common import load_instant_of, mirrored_store, report, review_log, union_all
+from driftless.plans.common import imported_store, load_instant_of, mirrored_store, report, review_log, union_all
 from driftless.session import bounded_broadcast, fresh_dir
 from driftless.sources import exports, schemas as S
 from driftless.sources.table_store import TableStore
@@ -68,6 +70,46 @@ def ingest_reviews(spark: SparkSession, data_dir: str, load_ts: int = ingest.DEF
 INGESTED_ROWS_SQL = f"WITH {R.PARSED}, {R.BASE} SELECT * FROM base"
 
 
+def ingest_csv(spark: SparkSession, path: str, load_ts: int = ingest.DEFAULT_LOAD_TS) -> DataFrame:
+    """Load a raw CSV export (a file or a folder of files) as ``ingest_reviews`` does."""
+    store = load_table(spark, exports.read_raw_csv(spark, path), fresh_dir(spark, "reviews"), load_ts)
+    return store.base().select(*S.RECORD_COLUMNS)
+
+
+def merge_export(table: TableStore, raw: DataFrame, delivery_ts: int | None = None) -> DataFrame:
+    """Upsert the records of a newly delivered raw export that differ from the table, as one
+    commit; return the rows it writes. Records equal to the stored ones are left alone, so a
+    repeated delivery makes no commit. ``delivery_ts`` defaults to one past the greatest version."""
+    current = table.snapshot()
+    if delivery_ts is None:
+        newest = current.agg(F.max(S.VERSION)).first()[0]
+        delivery_ts = ingest.DEFAULT_LOAD_TS if newest is None else newest + 1
+    merge_dir = fresh_dir(table.spark, "merge")
+    ingest.quarantine(raw).write.parquet(f"{merge_dir}/quarantine")
+    equal = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in S.ATTRIBUTES]
+    same_record = reduce(Column.__and__, equal, F.col(f"new.{S.KEY}") == F.col(f"old.{S.KEY}"))
+    ingest.clean_rows(raw, delivery_ts).alias("new").join(current.alias("old"), same_record, "left_anti").write.parquet(f"{merge_dir}/rows")
+    differing = table.spark.read.schema(S.RECORD).parquet(f"{merge_dir}/rows")
+    if differing.isEmpty():
+        return differing
+    before = table.latest()
+    instant = table.upsert(differing)
+    report("merge_export", commit=instant, written=differing.count())
+    return table.batches(after=before, upto=instant).select(*S.RECORD_COLUMNS)
+
+
+def merge_new_export(spark: SparkSession, data_dir: str, delivery_ts: int | None = None) -> DataFrame:
+    """Merge the raw export, taken as a new delivery, into the current table."""
+    return merge_export(imported_store(spark, data_dir), exports.raw_reviews(spark, data_dir), delivery_ts)
+
+
+MERGED_EXPORT_SQL = f"""{R.LOG}
+SELECT b.wine_id, b.country, b.variety, b.points, b.price, b.description, (SELECT max(ts) + 1 FROM snap) AS ts
+FROM base b LEFT JOIN snap s ON s.wine_id = b.wine_id
+WHERE s.wine_id IS NULL OR b.country IS DISTINCT FROM s.country OR b.variety IS DISTINCT FROM s.variety
+  OR b.points IS DISTINCT FROM s.points OR b.price IS DISTINCT FROM s.price OR b.description IS DISTINCT FROM s.description"""
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw export to vector index, as one job with one branch per stage."""
     log = review_log(spark, data_dir)

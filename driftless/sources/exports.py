@@ -71,6 +71,8 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> Data
         .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", "\x00")  # what an empty field is read as; a pair of quotes is an empty string
+        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -7,7 +7,8 @@ Layout under ``root``::
                  the patch touches, plus the fresh rows of those keys (with their cell)
     centroids/   one row per cell: unit centroid and member count
     meta/        one small file per finished build or patch: encoder name, dimension, cells,
-                 and for a patch the commit range it synced
+                 for a patch the commit range it synced, and for an index on rows that are
+                 stored elsewhere their path
 
 Readers apply the listed patches in order: a key's rows come from the last patch that touched
 it, else from the base. Delete and add travel in one patch, so no key is ever missing between
@@ -38,6 +39,7 @@ META = T.StructType([
     T.StructField("begin", T.StringType()),
     T.StructField("end", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("rows_at", T.StringType()),
 ])
 BASE = T.StructType([*S.INDEX_ROW.fields, T.StructField("cell", T.IntegerType())])
 PATCH = T.StructType([*BASE.fields, T.StructField("deleted", T.BooleanType()), T.StructField("patch_id", T.LongType())])
@@ -122,13 +124,23 @@ class IndexStore:
             rows = rows.hint("rebalance", "cell")  # one cell needs no shuffle
         rows.write.mode("overwrite").partitionBy("cell").parquet(f"{self.root}/base")
         now = dt.datetime.now(dt.timezone.utc)
-        row = ("build", 0, encoder_name, dim, cells, None, None, now)
+        return self._built(encoder_name, dim, cells, None, now)
+
+    def adopt(self, path: str, encoder_name: str, dim: int) -> "IndexStore":
+        """Start an index on vector rows stored at ``path``, which are read in place and never
+        changed: one cell (exact search), and only patches are written here."""
+        return self._built(encoder_name, dim, 1, path, dt.datetime.now(dt.timezone.utc))
+
+    def _built(self, encoder_name: str, dim: int, cells: int, rows_at: str | None, now: dt.datetime) -> "IndexStore":
+        row = ("build", 0, encoder_name, dim, cells, None, None, now, rows_at)
         self._append_meta(row)
         self._info = dict(zip(META.fieldNames(), row))
         return self
 
     # -- reads --------------------------------------------------------------------------------------
     def base(self) -> DataFrame:
+        if path := self.info()["rows_at"]:
+            return self._read(S.INDEX_ROW, path).withColumn("cell", F.lit(0))
         return self._read(BASE, f"{self.root}/base", f"{self.root}/base")
 
     def patch_rows(self) -> DataFrame:
@@ -192,7 +204,7 @@ class IndexStore:
         # Only a patch that replaces its keys can stand for a finished sync of its commit range.
         begin, end = (begin, end) if remove else (None, None)
         self._append_meta(("patch", pid, info["encoder"], info["dim"], info["cells"], begin, end,
-                           dt.datetime.now(dt.timezone.utc)))
+                           dt.datetime.now(dt.timezone.utc), None))
         return pid
 
     def delete_where(self, predicate: str) -> int:
@@ -218,6 +230,4 @@ class IndexStore:
         cent = self.centroid_rows()
         if info["cells"] > 1:
             cent.write.mode("overwrite").parquet(f"{target.root}/centroids")
-        target._append_meta(("build", 0, info["encoder"], info["dim"], info["cells"], None, None,
-                             dt.datetime.now(dt.timezone.utc)))
-        return target
+        return target._built(info["encoder"], info["dim"], info["cells"], None, dt.datetime.now(dt.timezone.utc))

@@ -46,6 +46,11 @@ def next_instant(existing_max: str | None) -> str:
     return now
 
 
+class CompletedLate(RuntimeError):
+    """Raised by ``replay`` when a write completed after later ones were applied: rows that it
+    beats are already stored, so the log needs a new store."""
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, base_root: str | None = None,
                  read_changes: list[str] | None = None):
@@ -250,7 +255,9 @@ class TableStore:
         """Bring the store up to date with an exported log: the load as base, then each
         completed upsert's accepted rows as its own batch, then the timeline rows. Data is
         written before the timeline rows that make it visible. A rerun after a stop resumes
-        after the last recorded commit; a batch written but not recorded is overwritten."""
+        after the last recorded commit; a batch written but not recorded is overwritten. New
+        rows are ranked against the stored versions of their keys, so a replay reads only what
+        the log gained."""
         # Only completed writes count as recorded: one still in flight in the log is looked at
         # again on the next replay, once it may have completed.
         recorded = {r["instant"] for r in tlo.completed(self.timeline()).select("instant").collect()}
@@ -271,12 +278,17 @@ class TableStore:
             tuple(r) for r in tlo.completed(log_tl).where(~F.col("instant").isin(list(recorded))).collect()
         ]
         pending = [r[0] for r in pending_rows if r[0] != load]
+        last = max(recorded, default=None)
+        if last and pending and min(pending) < last:
+            raise CompletedLate(f"{min(pending)} completed after {last} was applied")
         if pending:
-            # Acceptance over the whole log, with the loaded rows read back from storage (the raw
-            # export is parsed once), written for the pending commits only.
-            winners = self.base().unionByName(vo.batch_winners(log.committed_upserts(upto)))
+            new = vo.batch_winners(log.committed_upserts(upto, after=last))
+            stored = self.base()  # the raw export is parsed once, by the load
+            if last:
+                keys = bounded_broadcast(new.select(S.KEY).distinct())
+                stored = vo.latest_version(self.versions().join(keys, S.KEY, "left_semi"))
             accepted = (
-                vo.acceptance(winners)
+                vo.acceptance(stored.unionByName(new))
                 .where(F.col("accepted") & F.col(S.COMMIT).isin(pending))
                 .select(*S.RECORD_COLUMNS, S.COMMIT)
             )

@@ -21,9 +21,9 @@ from driftless.operators import timeline as tlo
 from driftless.operators.embed import HashingEncoder
 from driftless.plans import reference_sql as R
 from driftless.plans.common import review_log
-from driftless.plans.sync_jobs import INDEX_DIM, sync
+from driftless.plans.sync_jobs import INDEX_DIM, exported_index, sync
 from driftless.session import fresh_dir
-from driftless.sources import exports, schemas as S
+from driftless.sources import schemas as S
 from driftless.sources.index_store import IndexStore
 from driftless.sources.table_store import TableStore
 from driftless.streaming.upserts import read_export_stream
@@ -119,9 +119,7 @@ def sync_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with it through the sync stream; returns the index once every commit is processed."""
     root = fresh_dir(spark, "sync-stream")
     table = run_change_feed(spark, data_dir, root)
-    index = IndexStore(spark, f"{root}/index").create(
-        exports.vectors(spark, data_dir), HashingEncoder(INDEX_DIM).name, INDEX_DIM
-    )
+    index = exported_index(spark, data_dir)
     q = start_sync_stream(spark, table, index, HashingEncoder(INDEX_DIM), f"{root}/_checkpoints/sync")
     q.awaitTermination()
     return index.table()
