@@ -24,7 +24,7 @@ STEPS = 256  # quantisation steps per unit
 LARGEST = 1 << 20  # components beyond it in size would overflow the scores
 BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 256
 
-INDEX = "block int, ids binary, lows binary, digits int, slices binary"
+INDEX = "length int, block int, ids binary, lows binary, digits int, slices binary"
 
 
 def quantise(vector: Column) -> Column:
@@ -34,7 +34,7 @@ def quantise(vector: Column) -> Column:
     return F.when(fit, F.transform(vector, lambda x: F.floor(x.cast("double") * STEPS)))
 
 
-def build_index(block: int, ids: np.ndarray, values: np.ndarray) -> tuple:
+def build_index(ids: np.ndarray, values: np.ndarray) -> tuple:
     """One block of the index from rows sorted by id: ``slices`` holds a bitmap for each attribute
     and binary digit of its values above the attribute's least."""
     lows = values.min(axis=0)
@@ -42,7 +42,7 @@ def build_index(block: int, ids: np.ndarray, values: np.ndarray) -> tuple:
     digits = max(1, int(above.max(initial=0)).bit_length())
     above = np.pad(above, ((0, -len(ids) % 64), (0, 0)))
     slices = [np.packbits((above.T >> np.uint64(d) & np.uint64(1)).astype(bool), axis=1, bitorder="little") for d in range(digits)]
-    return block, ids.tobytes(), lows.tobytes(), digits, np.stack(slices, axis=1).tobytes()
+    return ids.tobytes(), lows.tobytes(), digits, np.stack(slices, axis=1).tobytes()
 
 
 def add_slices(by_digit: list[np.ndarray]) -> np.ndarray:
@@ -115,42 +115,43 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row of ``queries`` the k rows of ``vectors`` with
     the highest inner product of quantised components, or all if fewer; ties go to the smaller id.
 
-    Both have ``vec_id`` and ``embedding``. A query never finds its own id. Rows with a null id or an
-    unfit vector (see ``quantise``) take no part, nor do vectors of another length than the longest;
-    of repeated ids one row counts. Every block of queries meets every block of the index in a task of
-    its own, so neither side is ever whole in one place."""
+    Both have ``vec_id`` and ``embedding``. A query never finds its own id. Vectors of different lengths
+    have no inner product: a query finds those of its own length only. Rows with a null id or an empty
+    or unfit vector (see ``quantise``) take no part; of repeated ids one row of each length counts. Every
+    block of queries meets every block of the index in a task of its own, so neither side is ever whole
+    in one place."""
     spark = vectors.sparkSession
     workspace(spark)
-    fit = lambda df: df.select("vec_id", quantise(F.col("embedding")).alias("q")).where("vec_id is not null and size(q) > 0")
+    fit = lambda df: df.select("vec_id", quantise(F.col("embedding")).alias("q")).where("vec_id is not null and size(q) > 0").withColumn("length", F.size("q"))
     stored, asked = fit(vectors), fit(queries)
-    length, rows = stored.agg(F.max(F.size("q")), F.count("*")).first()
-    n_blocks = max(1, math.ceil(rows / BLOCK_ROWS))
+    n_blocks = max(1, math.ceil(stored.count() / BLOCK_ROWS))
     n_asked = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
 
-    def index(block: pd.DataFrame) -> pd.DataFrame:
+    def index(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.drop_duplicates("vec_id").sort_values("vec_id")
-        return pd.DataFrame([build_index(int(block["block"].iloc[0]), block["vec_id"].to_numpy(np.int64), np.array(block["q"].tolist(), np.int64))], columns=["block", "ids", "lows", "digits", "slices"])
+        return pd.DataFrame([(*key, *build_index(block["vec_id"].to_numpy(np.int64), np.array(block["q"].tolist(), np.int64)))], columns=["length", "block", "ids", "lows", "digits", "slices"])
 
     spread = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    blocks = stored.where(F.size("q") == length).withColumn("block", spread(n_blocks)).groupBy("block").applyInPandas(index, INDEX)
-    groups = asked.where(F.size("q") == length).dropDuplicates(["vec_id"]).groupBy(spread(n_asked).alias("asked")).agg(F.collect_list(F.struct("vec_id", "q")).alias("queries"))
+    blocks = stored.withColumn("block", spread(n_blocks)).groupBy("length", "block").applyInPandas(index, INDEX)
+    groups = asked.dropDuplicates(["vec_id", "length"]).groupBy("length", spread(n_asked).alias("asked")).agg(F.collect_list(F.struct("vec_id", "q")).alias("queries"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     tasks = n_blocks * n_asked
     met = (
-        blocks.withColumn("asked", every(n_asked)).repartition(tasks, "block", "asked")
-        .join(groups.withColumn("block", every(n_blocks)).repartition(tasks, "block", "asked"), ["block", "asked"])
+        blocks.withColumn("asked", every(n_asked)).repartition(tasks, "length", "block", "asked")
+        .join(groups.withColumn("block", every(n_blocks)).repartition(tasks, "length", "block", "asked"), ["length", "block", "asked"])
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["ids"], row["lows"], row["digits"], row["slices"])
-                found = [(q["vec_id"], *hit) for q in row["queries"] for hit in block.search(q["vec_id"], np.array(q["q"], np.int64), k)]
+                found = [(q["vec_id"], row["length"], *hit) for q in row["queries"] for hit in block.search(q["vec_id"], np.array(q["q"], np.int64), k)]
                 if found:
-                    yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], ["query_id", "vec_id", "score"])
+                    ids, lengths, hits, scores = zip(*found)
+                    yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(lengths, pa.int32()), pa.array(hits, pa.int64()), pa.array(scores, pa.int64())], ["query_id", "length", "vec_id", "score"])
 
-    found = met.select("ids", "lows", "digits", "slices", "queries").mapInArrow(run, "query_id long, vec_id long, score long")
-    rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
+    found = met.select("length", "ids", "lows", "digits", "slices", "queries").mapInArrow(run, "query_id long, length int, vec_id long, score long")
+    rank = F.expr("row_number() over (partition by query_id, length order by score desc, vec_id)")
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -106,6 +106,13 @@ def test_search_equals_brute_force(spark, monkeypatch, rows):
     assert got == expected
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(4)] + [(i, [1.0, 1.0, float(i)]) for i in (10, 11)] + [(20, [1.0] * 5)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = [(r.query_id, r.vec_id) for r in bit_sliced.search(df, df, 2).orderBy("query_id", "rank").collect()]
+    assert got == [(0, 1), (0, 2), (1, 3), (1, 2), (2, 3), (2, 1), (3, 2), (3, 1), (10, 11), (11, 10)]
+
+
 def test_search_of_an_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert bit_sliced.search(df, df).count() == 0
