@@ -11,26 +11,31 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from operator import mul
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from driftless.session import workspace
 
 STEPS = 256  # quantisation steps per unit
-LARGEST = 1 << 20  # components beyond it in size would overflow the scores
+LIMIT = 1 << 55  # components of this size have no quantised value that fits a long
+LONG = range(-(1 << 63), 1 << 63)
 BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 256
 
 INDEX = "length int, block int, ids binary, lows binary, digits int, slices binary"
+# A match: the query is told by its length, its group (asked) and its place there, as ids can repeat.
+FOUND = pa.schema([("query_id", pa.int64()), ("length", pa.int32()), ("asked", pa.int32()), ("at", pa.int32()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def quantise(vector: Column) -> Column:
     """``floor(256 * x)`` of every component; null if the vector, or a component, is null, is no
-    finite number, or exceeds 2^20 in size."""
-    fit = F.forall(vector, lambda x: F.coalesce(F.abs(x) <= LARGEST, F.lit(False)))
+    finite number, or has a size of 2^55 or more, where the quantised value leaves the range of a long."""
+    fit = F.forall(vector, lambda x: F.coalesce(F.abs(x) < LIMIT, F.lit(False)))
     return F.when(fit, F.transform(vector, lambda x: F.floor(x.cast("double") * STEPS)))
 
 
@@ -92,7 +97,8 @@ class Block:
         self.rows = np.packbits(rows, bitorder="little").view(np.uint64)
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> Iterator[tuple[int, int]]:
-        """The (id, score) of the k best rows but the query's own."""
+        """The (id, score) of the k best rows but those of the query's own id. Scores that fit no long
+        are left out."""
         size, negative = np.abs(query), (query < 0).astype(int)
         by_digit = [[self.slices[:0, 0, 0]] for _ in range(int(size.max(initial=0)).bit_length() + self.digits)]
         for d in range(len(by_digit) - self.digits):
@@ -101,14 +107,18 @@ class Block:
                 by_digit[d + e].append(self.slices[negative[at], at, e])
         total = add_slices([np.concatenate(rows) for rows in by_digit])
         among = self.rows.copy()
-        own = np.searchsorted(self.ids, query_id)
-        if own < len(self.ids) and self.ids[own] == query_id:
-            among[own // 64] &= ~(np.uint64(1) << np.uint64(own % 64))
-        places = best_rows(total, among, k)
-        found = total[:, places // 64] >> (places % 64).astype(np.uint64) & np.uint64(1)
-        base = int(query @ self.lows) + int(query[query < 0].sum()) * ((1 << self.digits) - 1)
-        for place, digits in zip(places.tolist(), found.T.tolist()):
-            yield int(self.ids[place]), base + sum(bit << d for d, bit in enumerate(digits))
+        own = np.arange(np.searchsorted(self.ids, query_id), np.searchsorted(self.ids, query_id, "right"))
+        np.bitwise_and.at(among, own // 64, ~(np.uint64(1) << (own % 64).astype(np.uint64)))
+        weights = query.tolist()  # Python's numbers, as these sums can exceed a long
+        base = sum(map(mul, weights, self.lows.tolist())) + sum(w for w in weights if w < 0) * ((1 << self.digits) - 1)
+        while k:
+            places = best_rows(total, among, k)
+            found = total[:, places // 64] >> (places % 64).astype(np.uint64) & np.uint64(1)
+            scores = [base + sum(bit << d for d, bit in enumerate(digits)) for digits in found.T.tolist()]
+            beyond = places[[score not in LONG for score in scores]]
+            yield from ((int(self.ids[place]), score) for place, score in zip(places, scores) if score in LONG)
+            np.bitwise_and.at(among, places // 64, ~(np.uint64(1) << (places % 64).astype(np.uint64)))
+            k = len(beyond)  # the next best take their places
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -117,9 +127,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both have ``vec_id`` and ``embedding``. A query never finds its own id. Vectors of different lengths
     have no inner product: a query finds those of its own length only. Rows with a null id or an empty
-    or unfit vector (see ``quantise``) take no part; of repeated ids one row of each length counts. Every
-    block of queries meets every block of the index in a task of its own, so neither side is ever whole
-    in one place."""
+    or unfit vector (see ``quantise``) take no part, nor do pairs whose score fits no long. Rows that
+    share an id all count, as matches and as queries, each query with ranks of its own. Every block of
+    queries meets every block of the index in a task of its own, so neither side is ever whole in one
+    place."""
     spark = vectors.sparkSession
     workspace(spark)
     fit = lambda df: df.select("vec_id", quantise(F.col("embedding")).alias("q")).where("vec_id is not null and size(q) > 0").withColumn("length", F.size("q"))
@@ -128,12 +139,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     n_asked = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
 
     def index(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates("vec_id").sort_values("vec_id")
+        block = block.sort_values("vec_id")
         return pd.DataFrame([(*key, *build_index(block["vec_id"].to_numpy(np.int64), np.array(block["q"].tolist(), np.int64)))], columns=["length", "block", "ids", "lows", "digits", "slices"])
 
-    spread = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    spread = lambda n: F.pmod(F.xxhash64("vec_id", "q"), F.lit(n)).cast("int")
     blocks = stored.withColumn("block", spread(n_blocks)).groupBy("length", "block").applyInPandas(index, INDEX)
-    groups = asked.dropDuplicates(["vec_id", "length"]).groupBy("length", spread(n_asked).alias("asked")).agg(F.collect_list(F.struct("vec_id", "q")).alias("queries"))
+    groups = asked.groupBy("length", spread(n_asked).alias("asked")).agg(F.sort_array(F.collect_list(F.struct("vec_id", "q"))).alias("queries"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     tasks = n_blocks * n_asked
     met = (
@@ -145,13 +156,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["ids"], row["lows"], row["digits"], row["slices"])
-                found = [(q["vec_id"], row["length"], *hit) for q in row["queries"] for hit in block.search(q["vec_id"], np.array(q["q"], np.int64), k)]
+                found = [(q["vec_id"], row["length"], row["asked"], at, *hit) for at, q in enumerate(row["queries"]) for hit in block.search(q["vec_id"], np.array(q["q"], np.int64), k)]
                 if found:
-                    ids, lengths, hits, scores = zip(*found)
-                    yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(lengths, pa.int32()), pa.array(hits, pa.int64()), pa.array(scores, pa.int64())], ["query_id", "length", "vec_id", "score"])
+                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found), FOUND)], schema=FOUND)
 
-    found = met.select("length", "ids", "lows", "digits", "slices", "queries").mapInArrow(run, "query_id long, length int, vec_id long, score long")
-    rank = F.expr("row_number() over (partition by query_id, length order by score desc, vec_id)")
+    found = met.select("length", "asked", "ids", "lows", "digits", "slices", "queries").mapInArrow(run, from_arrow_schema(FOUND))
+    rank = F.expr("row_number() over (partition by query_id, length, asked, at order by score desc, vec_id)")
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

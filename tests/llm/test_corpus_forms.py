@@ -113,6 +113,19 @@ def test_vectors_meet_those_of_their_own_length(spark):
     assert got == [(0, 1), (0, 2), (1, 3), (1, 2), (2, 3), (2, 1), (3, 2), (3, 1), (10, 11), (11, 10)]
 
 
+def test_search_takes_large_components_and_repeated_ids(spark):
+    large = 2.0**40
+    rows = [(1, [large, 1.0]), (1, [0.0, 3.0]), (2, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [large, 0.0]), (4, [-large, 5.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = bit_sliced.search(df, df, 4).collect()
+    expected = []
+    for q, a in rows:
+        scores = [(-int(sum(x * y for x, y in zip(a, b)) * 65536), v) for v, b in rows if v != q]
+        fit = sorted(s for s in scores if -(2**63) <= -s[0] < 2**63)
+        expected += [(q, n, v, -score) for n, (score, v) in enumerate(fit[:4], 1)]
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
 def test_search_of_an_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert bit_sliced.search(df, df).count() == 0
