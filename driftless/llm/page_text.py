@@ -28,6 +28,8 @@ HIDDEN = {"script", "style", "template", "noscript", "svg", "title", "iframe", "
 FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "button"}
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies", "consent", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar"}
 MAIN = {"article", "main"}
+# Elements whose class and id words tell of the page's layout ("right-sidebar"), not of their content.
+WHOLE = {"html", "body"} | MAIN
 # Elements that do not end a block of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -42,16 +44,40 @@ class Line(NamedTuple):
     main: bool | None
 
 
+class _Element:
+    """An element of a page. ``named`` tells that its class or id words mark surroundings; an article
+    further inside can show that they only describe the layout. So ``main``, as in ``Line``, is settled
+    once the whole page is read."""
+
+    __slots__ = ("tag", "around", "hidden", "named", "main")
+
+    def __init__(self, tag: str, around: _Element | None, hidden: bool, named: bool):
+        self.tag, self.around, self.hidden, self.named = tag, around, hidden, named
+        self.main: bool | None = None
+
+    def settle(self) -> None:
+        """Needs the element around it to be settled."""
+        self.main = self.around.main
+        if self.main is not False:
+            if self.tag in FURNITURE or self.named or (self.tag == "header" and self.main is None):
+                self.main = False
+            elif self.tag in MAIN:
+                self.main = True
+
+
 class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool | None, bool]] = [("", None, False)]  # tag, part of the page, hidden
-        self.lines: list[Line] = []
+        self.open = [_Element("", None, False, False)]
+        self.elements: list[_Element] = []  # all but the first, in order
+        self.found: list[tuple[str, str, _Element]] = []
         self.text: list[str] = []
+        self.in_article = False  # whether some text of an article was found
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append(Line("/".join(tag for tag, _, _ in self.open if tag not in INLINE), text, self.open[-1][1]))
+            self.found.append(("/".join(e.tag for e in self.open if e.tag not in INLINE), text, self.open[-1]))
+            self.in_article = self.in_article or any(e.tag == "article" for e in self.open)
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -61,27 +87,28 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        block = next(t for t, _, _ in reversed(self.open) if t not in INLINE)
+        block = next(e.tag for e in reversed(self.open) if e.tag not in INLINE)
         if tag not in INLINE and (block == "p" or block == tag == "li"):
             self.handle_endtag(block)  # a paragraph or item without an end tag
-        _, part, hidden = self.open[-1]
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        if part is not False:
-            if tag in FURNITURE or names & FURNITURE_NAMES or (tag == "header" and part is None):
-                part = False
-            elif tag in MAIN:
-                part = True
-        self.open.append((tag, part, hidden or tag in HIDDEN))
+        named = bool(names & FURNITURE_NAMES)
+        # Comments are often article elements too: inside the article, or after it and named as such.
+        comment = tag == "article" and self.in_article and (named or any(e.tag == "article" for e in self.open))
+        if tag in MAIN and not comment:
+            for element in self.open:
+                element.named = False
+        self.open.append(_Element(tag, self.open[-1], self.open[-1].hidden or tag in HIDDEN, named and tag not in WHOLE))
+        self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
+        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag), 0)
         if at:
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        if not self.open[-1].hidden:
             self.text.append(data)
 
 
@@ -92,7 +119,9 @@ def page_lines(html: str | None) -> list[Line]:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    return reader.lines
+    for element in reader.elements:
+        element.settle()
+    return [Line(path, text, element.main) for path, text, element in reader.found]
 
 
 def shared_lines(a: list, b: list) -> set[int]:

@@ -150,6 +150,22 @@ def test_page_text_keeps_the_article_and_unshared_lines(spark):
     assert got[7].text == "Alone" and got[8].text == got[10].text == "" and len(got) == 7
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<html class="social"><body class="single-post right-sidebar"><p>Story</p><div class="sidebar">Side</div>',
+        '<div class="layout no-sidebar"><div id="menu-page"><article class="post comments-open"><p>Story</article></div></div><div class="sidebar">Side</div>',
+        '<div class="no-sidebar"><main id="social">Story</main></div>',
+        '<main><article>Story</article><div id="comments"><article class="comment">First!</article></div></main>',
+        '<article>Story<section class="comments"><article>First!</article></section></article>',
+        '<article><div class="no-sidebar"><article>Story</article></div></article>',
+        '<div class="promo"><p>Buy</p></div><div class="no-sidebar"><article>Story</article></div>',
+    ],
+)
+def test_layout_words_do_not_hide_the_article(html):
+    assert page_text.main_text(page_text.page_lines(html), []) == "Story"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(200):
