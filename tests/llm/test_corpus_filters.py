@@ -110,6 +110,15 @@ def test_leaks_survive_replaced_words(spark):
     assert contamination.find_leaks(docs, benchmark.where("item_id < 0")).count() == 0
 
 
+def test_short_items_leak_when_quoted_whole(spark):
+    lengths = (1, 2, 7, 8, 10, 12)
+    items = [" ".join(f"w{n}x{i}" for i in range(n)) for n in lengths]
+    texts = [f"so {item.upper()}, they said" for item in items] + [item.rsplit(" ", 1)[0] + " other" for item in items[1:]] + items
+    benchmark = spark.createDataFrame([*enumerate(items), (50, ""), (51, "?!")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.matched_words, r.doc_word) for r in contamination.find_leaks(docs_of(spark, texts), benchmark).collect()}
+    assert found == {(i + start, i, n, word) for i, n in enumerate(lengths) for start, word in ((0, 1), (11, 0))}
+
+
 # --- languages
 
 
