@@ -74,10 +74,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     by_length = seed_hashes(items.where(~too_short), "item_id").withColumn("whole", F.lit(False))
     for n in lengths:
         by_length = by_length.union(seed_hashes(items.where(F.size("tokens") == n), "item_id", seeds).select("item_id", "at", F.array(F.get("hashes", seeds.index(tuple(range(n))))), F.lit(True)))
-    # A hash that an item repeats (periodic text) keeps its first position: one alignment is enough.
+    # A hash that an item repeats keeps all its positions, as each gives another alignment.
     item_seeds = (
         by_length.select("item_id", "at", "whole", F.explode("hashes").alias("hash"))
-        .where(F.col("hash").isNotNull()).groupBy("item_id", "hash", "whole").agg(F.min("at").alias("item_at")).checkpoint()
+        .where(F.col("hash").isNotNull()).withColumnRenamed("at", "item_at").checkpoint()
     )
     # Most positions are ruled out by one bit each, before they become rows of the join.
     seen = build_bitmap(item_seeds.select(_bit(F.col("hash")).alias("bit")), BITMAP_BITS // 64)

@@ -110,6 +110,14 @@ def test_leaks_survive_replaced_words(spark):
     assert contamination.find_leaks(docs, benchmark.where("item_id < 0")).count() == 0
 
 
+def test_leak_from_the_second_of_two_equal_phrases(spark):
+    phrase = [f"p{i}" for i in range(10)]
+    item = " ".join([*phrase, "a", "b", "c", "d", "e", *phrase, "f", "g", "h"])
+    docs = docs_of(spark, [" ".join(["x", "y", *phrase, "new", "new", "h", "z"])])
+    found = contamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.matched_words, r.doc_word) for r in found] == [(11, -13)]
+
+
 def test_short_items_leak_when_quoted_whole(spark):
     lengths = (1, 2, 7, 8, 10, 12)
     items = [" ".join(f"w{n}x{i}" for i in range(n)) for n in lengths]
