@@ -58,14 +58,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A shared passage has at least 11 equal words within 13 consecutive ones. Items of fewer than 13
     words are shared only whole, with all words equal. Texts without words and rows without an id
-    share none. Items with equal words are reported
-    under the smallest item_id. Repeated document rows give one row. Other columns are ignored.
+    share none. Items with equal words are all
+    reported. Repeated document rows give one row. Other columns are ignored.
     """
     workspace(docs.sparkSession)
     items = (
         benchmark.select("item_id", words(F.col("text")).alias("tokens"))
         .where(F.col("item_id").isNotNull() & (F.size("tokens") > 0))
-        .groupBy("tokens").agg(F.min("item_id").alias("item_id"))
+        .groupBy("tokens").agg(F.min("item_id").alias("item_id"), F.collect_set("item_id").alias("item_ids"))
     )
     # No seed fits into the shortest items. Their lengths become seeds that compare every word.
     too_short = F.size("tokens") <= min(seed[-1] for seed in SEEDS)
@@ -105,8 +105,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         docs.select("doc_id", "text").join(bounded_broadcast(proposed), "doc_id")
         .join(bounded_broadcast(items.withColumnRenamed("tokens", "item_tokens")), "item_id")
         .withColumn("tokens", words(F.col("text")))
-        .select("doc_id", "item_id", "doc_word", judged.alias("matched_words"))
+        .select("doc_id", "item_ids", "doc_word", judged.alias("matched_words"))
         .where(F.col("matched_words").isNotNull())
+        .withColumn("item_id", F.explode("item_ids"))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("matched_words", "doc_word")).alias("best"))
         .select("doc_id", "item_id", "best.matched_words", "best.doc_word")

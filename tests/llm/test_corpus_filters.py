@@ -103,6 +103,7 @@ def test_leaks_survive_replaced_words(spark):
     benchmark = spark.createDataFrame([*enumerate(items), (7, items[0]), (8, None), (9, "too short"), (None, items[1])], "item_id long, text string")
     docs = docs_of(spark, texts)
     found = contamination.find_leaks(docs, benchmark).collect()
+    planted |= {(doc_id, 7) for doc_id, item_id in planted if item_id == 0}  # the same words
     assert {(r.doc_id, r.item_id) for r in found} == planted
     assert {r.doc_word for r in found} == {50}
     clean = contamination.drop_leaked(docs, benchmark)
