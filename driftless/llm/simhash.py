@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftless.session import workspace
+from driftless.session import bounded_broadcast, workspace
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -47,14 +47,14 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long, for every row."""
+    """``doc_id``, ``text_hash`` and ``bits``, the fingerprint as a signed long, for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint((t.as_py() or "").encode(), shingle) for t in batch.column("text")], np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))], ["doc_id", "text_hash", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bits long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, "doc_id long, text_hash long, bits long")
 
 
 def grid_points(bits: str) -> str:
@@ -100,6 +100,16 @@ def label_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def with_first(marked: DataFrame, key: Column) -> DataFrame:
+    """The rows of ``marked`` with ``first``: the smallest ``key`` in their group, which is all that is
+    reachable over fingerprints at most two bits apart."""
+    distinct = marked.groupBy("bits").agg(F.min(key).alias("first")).checkpoint()
+    labels = label_components(find_links(distinct))
+    grouped = distinct.join(labels.toDF("bits", "label"), "bits", "left").withColumn("label", F.coalesce("label", "bits"))
+    firsts = grouped.groupBy("label").agg(F.min("first").alias("first"))
+    return marked.join(grouped.select("bits", "label").join(firsts, "label").select("bits", "first"), "bits")
+
+
 def group_copies(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row: the smallest
     doc_id that is reachable over fingerprints at most two bits apart, itself included.
@@ -108,20 +118,30 @@ def group_copies(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     others. Repeated rows stay repeated. Null ids keep their row; they never name a component, unless
     it has no other id. Other columns are ignored."""
     workspace(docs.sparkSession)
-    marked = with_fingerprints(docs, shingle).checkpoint()
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    labels = label_components(find_links(distinct))
-    grouped = distinct.join(labels.toDF("bits", "label"), "bits", "left").withColumn("label", F.coalesce("label", "bits"))
-    ids = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    owners = grouped.join(ids, "label").select("bits", "component_id")
-    return marked.join(owners, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    marked = with_fingerprints(docs, shingle).select("doc_id", "bits").checkpoint()
+    return with_first(marked, F.col("doc_id")).select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """The documents without their near copies: of each group the one with the smallest doc_id, with
-    all its columns. Rows without an id stay."""
-    copies = group_copies(docs, shingle).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The documents without their near copies: of each group exactly one row, with all its columns.
+    It is the one with the smallest doc_id; rows without an id come last.
+
+    Ids can repeat or be null, so a row is told by its id and text. Rows equal in both are copies too,
+    and one of them is kept."""
+    workspace(docs.sparkSession)
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
+    marked = with_first(with_fingerprints(docs, shingle).checkpoint(), key)
+    # Rows to remove, and those to keep that occur several times.
+    listed = (
+        marked.groupBy("doc_id", "text_hash").agg(F.max(key == F.col("first")).alias("kept"), F.count("*").alias("n"))
+        .where("not kept or n > 1").toDF("listed_id", "listed_hash", "kept", "n").checkpoint()
+    )
+    same = docs["doc_id"].eqNullSafe(F.col("listed_id")) & (F.xxhash64(docs["text"]) == F.col("listed_hash"))
+    single = docs.join(bounded_broadcast(listed), same, "left_anti")
+    repeated = listed.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(bounded_broadcast(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,16 @@ def test_near_copies_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns[:2] == ["doc_id", "text"]
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(19)
+    a, b, c, d, e = (sentence(rng, 50) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (4, c), (4, d), (5, d), (6, e), (None, e)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, text_hash string")
+    kept = simhash.keep_one_of_each(docs)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, a), (None, b), (3, c), (4, d), (6, e)}
+    assert kept.count() == 5 and kept.columns == docs.columns
+
+
 def test_linked_fingerprints_share_a_grid_point(spark):
     rng = random.Random(7)
     pairs = []
