@@ -7,8 +7,8 @@ Six bins make a band, and documents with an equal band share a bucket.
 
 A bucket does not list its pairs. In every round one member is its centre, and each other member that
 is not yet in the centre's group gives one candidate edge: a star. Edges are confirmed on the full
-shingle sets. The next round picks other centres in the buckets whose members are still apart, until
-rounds confirm nothing new.
+shingle shingle sets. Where members of a bucket are still apart, pairs of bands make finer buckets, and rounds
+with other centres go on until one confirms nothing new.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftless.llm.simhash import LOWER, label_components
@@ -27,8 +27,8 @@ SHINGLE, SIMILAR_PERCENT = 2, 80
 # Bins of a signature, a power of two, and how many of them make a band. Sets with 80 % in common
 # share none of the 42 bands once in 300,000 times.
 BINS, BAND = 256, 6
-# Stars go on until so many rounds in a row link nothing.
-IDLE_ROUNDS = 3
+# A finer bucket is made of a band and one of so many that follow it.
+PARTNERS = 3
 # A centre's shingles are sent once for so many candidates, so that popular ones are compared in many tasks.
 COMPARED_AT_ONCE = 1000
 # Words of more bytes than this are hashed anew each time, and a task remembers at most so many.
@@ -115,42 +115,63 @@ def with_sets(docs: DataFrame, shingle: int, detail: str) -> DataFrame:
 
 
 def confirm(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``edges`` (``a``, ``b``) whose sets have ``percent`` of their union in common."""
-    shares = edges.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("shares"))
-    dealt = edges.join(shares, "a").withColumn("share", F.expr("pmod(xxhash64(b), shares)")).drop("shares")
-    centres = sets.join(shares, sets["set_id"] == shares["a"]).select("a", F.col("shingles").alias("of_a"), F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"))
-    both = dealt.join(sets.toDF("b", "of_b"), "b").join(centres, ["a", "share"])
-    common = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("common"), (F.size("of_a").cast("long") + F.size("of_b")).alias("total"))
-    return common.where(F.col("common") * 100 >= percent * (F.col("total") - F.col("common"))).select("a", "b")
+    """The ``edges`` (``a``, ``b`` and other columns) whose sets have ``percent`` of their union in
+    common. Only the sets on an edge are shuffled."""
+    shares = edges.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("shares")).checkpoint()
+    dealt = edges.join(bounded_broadcast(shares), "a").withColumn("share", F.expr("pmod(xxhash64(b), shares)")).drop("shares")
+    centres = sets.toDF("a", "of_a").join(bounded_broadcast(shares), "a").select("a", "of_a", F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"))
+    both = sets.toDF("b", "of_b").join(bounded_broadcast(dealt, 1_000_000), "b").join(centres, ["a", "share"])
+    common, total = F.size(F.array_intersect("of_a", "of_b")).cast("long"), F.size("of_a").cast("long") + F.size("of_b")
+    return both.withColumn("common", common).where(F.col("common") * 100 >= percent * (total - F.col("common"))).select(edges.columns)
+
+
+def in_shared_buckets(listed: DataFrame) -> DataFrame:
+    """The distinct rows of ``listed`` whose ``bucket`` holds several sets."""
+    shared = listed.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("bucket")
+    return listed.join(bounded_broadcast(shared.checkpoint(), 2_000_000), "bucket", "left_semi").distinct().checkpoint()
+
+
+def stars(members: DataFrame, labels: DataFrame, order: Column) -> DataFrame:
+    """The members of buckets whose members are in several groups, each with the bucket's centre, the
+    least by ``order``: ``a``, its group ``label_a`` and its size ``n_a``."""
+    placed = members.join(bounded_broadcast(labels), "set_id")
+    centres = (
+        placed.groupBy("bucket").agg(F.min(F.struct(order, "set_id", "label", "n")).alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high").select("bucket", F.col("centre.set_id").alias("a"), F.col("centre.label").alias("label_a"), F.col("centre.n").alias("n_a"))
+    )
+    return placed.join(centres, "bucket").checkpoint()
+
+
+def merge_linked(starred: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    """The ``labels`` after linking members to their centres; None if nothing new is linked."""
+    alike_in_size = F.least("n", "n_a") * 100 >= percent * F.greatest("n", "n_a")
+    edges = starred.where((F.col("label") != F.col("label_a")) & alike_in_size).select("a", F.col("set_id").alias("b"), "label_a", F.col("label").alias("label_b")).distinct().checkpoint()
+    links = confirm(edges, sets, percent).selectExpr("label_a as a", "label_b as b").distinct().checkpoint()
+    if links.isEmpty():
+        return None
+    merged = label_components(links).toDF("label", "merged")
+    return labels.join(merged, "label", "left").select("set_id", "reach", F.coalesce("merged", "label").alias("label")).checkpoint()
 
 
 def link_sets(docs: DataFrame, marked: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``set_id`` and ``label`` for every shingle set that is similar to another one; connected sets
-    have the same label."""
-    listed = marked.select("set_id", F.explode("bands").alias("bucket"))
-    shared = listed.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("bucket")
-    members = listed.join(bounded_broadcast(shared.checkpoint(), 2_000_000), "bucket", "left_semi").distinct().checkpoint()
+    """``set_id`` and ``label`` for every shingle set that shares a bucket; connected sets have the
+    same label."""
+    banded = marked.select("set_id", F.col("n_shingles").alias("n"), "bands")
+    members = in_shared_buckets(banded.select("set_id", "n", F.explode("bands").alias("bucket")))
     wanted = members.groupBy("set_id").agg(F.count("*").alias("reach")).checkpoint()
     sets = with_sets(docs, shingle, "shingles").join(bounded_broadcast(wanted), "set_id", "left_semi").select("set_id", "shingles").dropDuplicates(["set_id"]).checkpoint()
     labels = wanted.select("set_id", "reach", F.col("set_id").alias("label"))
-    turn = idle = 0
-    while idle < IDLE_ROUNDS:
-        # First the set found in most buckets: what copies were made from is closer to each than they are.
-        order = F.xxhash64("set_id", F.lit(turn)) if turn else -F.col("reach")
-        placed = members.join(labels, "set_id")
-        centres = (
-            placed.groupBy("bucket").agg(F.min(F.struct(order, "set_id", "label")).alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
-            .where("low < high").select("bucket", F.col("centre.set_id").alias("a"), F.col("centre.label").alias("label_a"))
-        )
-        edges = placed.join(centres, "bucket").where("label <> label_a").select("a", F.col("set_id").alias("b")).distinct().checkpoint()
-        links = confirm(edges, sets, percent).checkpoint()
-        turn, idle = turn + 1, idle + 1
-        if not links.isEmpty():
-            idle = 0
-            # Groups that a link connects become one.
-            joined = links.join(labels.selectExpr("set_id as a", "label as label_a"), "a").join(labels.selectExpr("set_id as b", "label as label_b"), "b").selectExpr("label_a as a", "label_b as b").distinct()
-            merged = label_components(joined).toDF("label", "merged")
-            labels = labels.join(merged, "label", "left").select("set_id", "reach", F.coalesce("merged", "label").alias("label")).checkpoint()
+    # First the set found in most buckets: what copies were made from is closer to each than they are.
+    most_met = -F.col("reach")
+    labels = merge_linked(stars(members, labels, most_met), labels, sets, percent) or labels
+    still_apart = stars(members, labels, most_met).select("set_id").distinct().checkpoint()
+    pairs = F.expr(f"flatten(transform(bands, (x, i) -> transform(sequence(1, {PARTNERS}), d -> xxhash64(i, d, x, bands[(i + d) % size(bands)]))))")
+    members = in_shared_buckets(banded.join(bounded_broadcast(still_apart), "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "n", F.explode(pairs).alias("bucket")))
+    turn, merged = 0, labels
+    while merged is not None:
+        turn, labels = turn + 1, merged
+        starred = stars(members, labels, F.xxhash64("set_id", F.lit(turn)))
+        merged, members = merge_linked(starred, labels, sets, percent), starred.select("set_id", "n", "bucket")
     return labels.select("set_id", "label")
 
 
