@@ -5,10 +5,9 @@ value into 256 bins, and each bin keeps its least one. An empty bin takes the va
 an order of its own that is the same for every document, so short texts compare as well as long ones.
 Six bins make a band, and documents with an equal band share a bucket.
 
-A bucket does not list its pairs. In every round one member is its centre, and each other member that
-is not yet in the centre's group gives one candidate edge: a star. Edges are confirmed on the full
-shingle shingle sets. Where members of a bucket are still apart, pairs of bands make finer buckets, and rounds
-with other centres go on until one confirms nothing new.
+A bucket does not list its pairs. One member is its centre, and each other member gives one candidate
+edge: a star. Edges are confirmed on the full shingle sets. Where members of a bucket are still apart,
+pairs of bands make finer buckets, with several centres each.
 """
 
 from __future__ import annotations
@@ -29,8 +28,12 @@ SHINGLE, SIMILAR_PERCENT = 2, 80
 BINS, BAND = 256, 6
 # A finer bucket is made of a band and one of so many that follow it.
 PARTNERS = 3
+# Centres of a finer bucket.
+CENTRES = 4
 # A centre's shingles are sent once for so many candidates, so that popular ones are compared in many tasks.
 COMPARED_AT_ONCE = 1000
+# Centres whose sets have at most so many hashes in all (16 MB) are broadcast.
+BROADCAST_HASHES = 2_000_000
 # Words of more bytes than this are hashed anew each time, and a task remembers at most so many.
 SHORT_WORD, REMEMBERED = 64, 500_000
 
@@ -116,11 +119,16 @@ def with_sets(docs: DataFrame, shingle: int, detail: str) -> DataFrame:
 
 def confirm(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``edges`` (``a``, ``b`` and other columns) whose sets have ``percent`` of their union in
-    common. Only the sets on an edge are shuffled."""
+    common. Only sets on an edge are sent anywhere; those of the centres (``a``) to every task if they
+    are small, else once for every share of their candidates."""
     shares = edges.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("shares")).checkpoint()
-    dealt = edges.join(bounded_broadcast(shares), "a").withColumn("share", F.expr("pmod(xxhash64(b), shares)")).drop("shares")
-    centres = sets.toDF("a", "of_a").join(bounded_broadcast(shares), "a").select("a", "of_a", F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"))
-    both = sets.toDF("b", "of_b").join(bounded_broadcast(dealt, 1_000_000), "b").join(centres, ["a", "share"])
+    centres = sets.toDF("a", "of_a").join(bounded_broadcast(shares), "a")
+    candidates = sets.toDF("b", "of_b")
+    if (centres.agg(F.sum(F.size("of_a").cast("long"))).first()[0] or 0) <= BROADCAST_HASHES:
+        both = candidates.join(bounded_broadcast(edges, 1_000_000), "b").join(F.broadcast(centres), "a")
+    else:
+        dealt = edges.join(bounded_broadcast(shares), "a").withColumn("share", F.expr("pmod(xxhash64(b), shares)")).drop("shares")
+        both = candidates.join(bounded_broadcast(dealt, 1_000_000), "b").join(centres.withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)"))), ["a", "share"])
     common, total = F.size(F.array_intersect("of_a", "of_b")).cast("long"), F.size("of_a").cast("long") + F.size("of_b")
     return both.withColumn("common", common).where(F.col("common") * 100 >= percent * (total - F.col("common"))).select(edges.columns)
 
@@ -131,24 +139,27 @@ def in_shared_buckets(listed: DataFrame) -> DataFrame:
     return listed.join(bounded_broadcast(shared.checkpoint(), 2_000_000), "bucket", "left_semi").distinct().checkpoint()
 
 
-def stars(members: DataFrame, labels: DataFrame, order: Column) -> DataFrame:
-    """The members of buckets whose members are in several groups, each with the bucket's centre, the
-    least by ``order``: ``a``, its group ``label_a`` and its size ``n_a``."""
+def stars(members: DataFrame, labels: DataFrame, orders: list[Column]) -> DataFrame:
+    """The members of buckets whose members are in several groups, with each of the bucket's centres,
+    the least by each of ``orders``: ``a``, its group ``label_a`` and its size ``n_a``."""
     placed = members.join(bounded_broadcast(labels), "set_id")
+    least = F.array_distinct(F.array(*(F.min(F.struct(order.alias("at"), "set_id", "label", "n")) for order in orders)))
     centres = (
-        placed.groupBy("bucket").agg(F.min(F.struct(order, "set_id", "label", "n")).alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
-        .where("low < high").select("bucket", F.col("centre.set_id").alias("a"), F.col("centre.label").alias("label_a"), F.col("centre.n").alias("n_a"))
+        placed.groupBy("bucket").agg(least.alias("centres"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high").select("bucket", F.explode("centres").alias("centre"))
+        .select("bucket", F.col("centre.set_id").alias("a"), F.col("centre.label").alias("label_a"), F.col("centre.n").alias("n_a"))
+        .checkpoint()
     )
-    return placed.join(centres, "bucket").checkpoint()
+    return placed.join(bounded_broadcast(centres), "bucket")
 
 
-def merge_linked(starred: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """The ``labels`` after linking members to their centres; None if nothing new is linked."""
+def merge_linked(starred: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``labels`` after linking members to their centres."""
     alike_in_size = F.least("n", "n_a") * 100 >= percent * F.greatest("n", "n_a")
     edges = starred.where((F.col("label") != F.col("label_a")) & alike_in_size).select("a", F.col("set_id").alias("b"), "label_a", F.col("label").alias("label_b")).distinct().checkpoint()
     links = confirm(edges, sets, percent).selectExpr("label_a as a", "label_b as b").distinct().checkpoint()
     if links.isEmpty():
-        return None
+        return labels
     merged = label_components(links).toDF("label", "merged")
     return labels.join(merged, "label", "left").select("set_id", "reach", F.coalesce("merged", "label").alias("label")).checkpoint()
 
@@ -162,17 +173,13 @@ def link_sets(docs: DataFrame, marked: DataFrame, shingle: int, percent: int) ->
     sets = with_sets(docs, shingle, "shingles").join(bounded_broadcast(wanted), "set_id", "left_semi").select("set_id", "shingles").dropDuplicates(["set_id"]).checkpoint()
     labels = wanted.select("set_id", "reach", F.col("set_id").alias("label"))
     # First the set found in most buckets: what copies were made from is closer to each than they are.
-    most_met = -F.col("reach")
-    labels = merge_linked(stars(members, labels, most_met), labels, sets, percent) or labels
+    most_met = [-F.col("reach")]
+    labels = merge_linked(stars(members, labels, most_met), labels, sets, percent)
     still_apart = stars(members, labels, most_met).select("set_id").distinct().checkpoint()
     pairs = F.expr(f"flatten(transform(bands, (x, i) -> transform(sequence(1, {PARTNERS}), d -> xxhash64(i, d, x, bands[(i + d) % size(bands)]))))")
-    members = in_shared_buckets(banded.join(bounded_broadcast(still_apart), "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "n", F.explode(pairs).alias("bucket")))
-    turn, merged = 0, labels
-    while merged is not None:
-        turn, labels = turn + 1, merged
-        starred = stars(members, labels, F.xxhash64("set_id", F.lit(turn)))
-        merged, members = merge_linked(starred, labels, sets, percent), starred.select("set_id", "n", "bucket")
-    return labels.select("set_id", "label")
+    finer = banded.join(bounded_broadcast(still_apart), "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "n", F.explode(pairs).alias("bucket"))
+    several = [F.xxhash64("set_id", F.lit(i)) for i in range(CENTRES)]
+    return merge_linked(stars(in_shared_buckets(finer), labels, several), labels, sets, percent).select("set_id", "label")
 
 
 def group_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILAR_PERCENT) -> DataFrame:
