@@ -115,9 +115,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark, with all their columns."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct().checkpoint()
-    return docs.join(bounded_broadcast(leaked), "doc_id", "left_anti").select(docs.columns)
+    """The documents that share no passage with the benchmark, with all their columns. Ids can repeat
+    or be null, so texts are told apart by their hash. A null text is kept."""
+    text_hash = F.xxhash64(docs["text"])
+    leaked = find_leaks(docs.select(text_hash.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked_hash")).distinct().checkpoint()
+    return docs.join(bounded_broadcast(leaked), text_hash == leaked["leaked_hash"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftless.llm.sequences import Steps, sums
+from driftless.llm.sequences import Steps, in_parts, sums
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0  # in natural-log units, about the evidence of three words
-TEXTS_AT_ONCE = 2000
 UNKNOWN = "und"
 # First code points of the blocks that tell scripts apart; a word's first letter decides.
 SCRIPTS = {"latin": 0x0000, "greek": 0x0370, "cyrillic": 0x0400, "armenian": 0x0530, "hebrew": 0x0590, "arabic": 0x0600, "indic": 0x0900, "thai": 0x0E00, "tibetan": 0x0F00, "georgian": 0x10A0, "hangul jamo": 0x1100, "other": 0x1200, "latin extended": 0x1E00, "greek extended": 0x1F00, "symbols": 0x2000, "kana": 0x3040, "han": 0x3400, "hangul": 0xAC00, "rest": 0xD7B0}
@@ -36,11 +35,11 @@ class Words(NamedTuple):
 
 
 def cut_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters of each text; null texts have none."""
+    """The lower-cased runs of letters, with their marks, of each text; null texts have none."""
     found = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM]+")
     flat = found.flatten().dictionary_encode()
     codes = flat.indices.to_numpy()
-    kept = pc.not_equal(flat.dictionary, "").to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
+    kept = pc.match_substring_regex(flat.dictionary, r"\pL").to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
     return Words(flat.dictionary, codes[kept], sums(kept, np.diff(found.offsets.to_numpy())).astype(np.int64))
 
 
@@ -95,8 +94,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in in_parts(batch):
                 words = cut_words(part.column("text"))
                 if not len(words.codes):
                     continue
@@ -146,8 +144,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in in_parts(batch):
                 found = label_texts(LanguageModel(*shared.value), part.column("text"))
                 yield pa.record_batch([part.column("doc_id"), *found.columns], ["doc_id", *found.schema.names])
 
@@ -166,8 +163,7 @@ def keep_known_languages(docs: DataFrame, least_share: float = 0.5) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in in_parts(batch):
                 found = label_texts(LanguageModel(*shared.value), part.column("text"))
                 yield part.filter(pc.and_(pc.not_equal(found.column("lang_pred"), UNKNOWN), pc.greater_equal(found.column("score"), least_share)))
 

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftless.llm.languages import is_held_out
-from driftless.llm.sequences import Steps, sums
+from driftless.llm.sequences import Steps, in_parts, sums
 
-TEXTS_AT_ONCE = 2000
 # The model is fitted on at most so many documents of each label, none with more lines than this.
 FITTED_DOCUMENTS, FITTED_LINES = 2000, 500
 PASSES, STEP, SHRINKAGE = 300, 0.1, 1e-3
@@ -146,8 +145,7 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in in_parts(batch):
                 score = LineModel(*held).score(cut_lines(part.column("text")))
                 yield pa.record_batch([part.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
@@ -160,8 +158,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in in_parts(batch):
                 yield part.filter(pa.array(LineModel(*held).score(cut_lines(part.column("text"))) >= 0.5))
 
     return docs.mapInArrow(run, docs.schema)

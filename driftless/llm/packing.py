@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
-# Words whose ids a task remembers; beyond it, it starts anew.
-REMEMBERED = 1_000_000
+# Short words whose ids a task remembers (some 100 MB); beyond it, it starts anew.
+REMEMBERED, SHORT_WORD = 500_000, 40
 ID_BYTES = 4
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -119,24 +120,35 @@ class WordTokenizer:
         self.letters = byte_letters()
         self.known: dict[str, bytes] = {"": b""}
 
-    def _unit(self, run: str) -> bytes:
+    def _run_ids(self, run: str) -> bytes:
         """The ids of one run of letters or marks."""
         if (ids := self.known.get(run)) is None:
-            tokens = self.model.tokenize(run.lower().encode().decode("latin-1").translate(self.letters))
-            self.known[run] = ids = b"".join([t.id.to_bytes(ID_BYTES, "little") for t in tokens])
+            letters = run if run.isascii() else run.lower().encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+            if len(run) <= SHORT_WORD:
+                self.known[run] = ids
         return ids
 
+    def _word_ids(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self._run_ids(word)
+        if plain := self.PLAIN_WORD.fullmatch(word):
+            return self._run_ids(plain[1]) + self._run_ids(plain[2])
+        return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+        words = text.encode().lower().decode().replace("\n", " ").split(" ")  # bytes lower-case A-Z alone
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
         known = self.known
-        for word in {w for w in words if w not in known}:
-            if plain := self.PLAIN_WORD.fullmatch(word):
-                known[word] = self._unit(plain[1]) + self._unit(plain[2])
-            else:
-                known[word] = b"".join([i.to_bytes(ID_BYTES, "little") for i in self.library.encode(word, add_special_tokens=False).ids])
-        return b"".join(map(known.__getitem__, words))
+        new = set(words).difference(known)
+        for word in new:
+            known[word] = self._word_ids(word)
+        found = b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > SHORT_WORD:
+                known.pop(word)
+        return found
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:

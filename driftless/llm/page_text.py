@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from html.parser import HTMLParser
-from itertools import chain
+from itertools import accumulate, chain
+from math import isqrt
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -74,6 +76,15 @@ class _Lines(HTMLParser):
         self.text: list[str] = []
         self.in_article = False  # whether some text of an article was found
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        for empty in ("<!-->", "<!--->"):
+            if self.rawdata.startswith(empty, i):
+                return i + len(empty)
+        return super().parse_comment(i, report)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        return self.parse_bogus_comment(i, report)  # as browsers do, whatever the section's name
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.found.append(("/".join(e.tag for e in self.open if e.tag not in INLINE), text, self.open[-1]))
@@ -126,20 +137,29 @@ def page_lines(html: str | None) -> list[Line]:
 
 def shared_lines(a: list, b: list) -> set[int]:
     """The places in ``a`` of a longest common subsequence of both. Each row of the usual table is
-    kept as the bits of one number: a 0 where the length grows."""
+    kept as the bits of one number: a 0 where the length grows. Only some rows are held, and those
+    between them are worked out again on the way back."""
     places: dict = {}
     for j, x in enumerate(b):
         places[x] = places.get(x, 0) | 1 << j
     every = (1 << len(b)) - 1
-    rows = [every]
-    for x in a:
-        hit = rows[-1] & places.get(x, 0)
-        rows.append((rows[-1] + hit | rows[-1] - hit) & every)
-    found, i, j = set(), len(a), len(b)
+
+    def next_row(row: int, x: object) -> int:
+        hit = row & places.get(x, 0)
+        return (row + hit | row - hit) & every
+
+    step = isqrt(len(a)) + 1
+    held = [every]
+    for start in range(0, len(a), step):
+        held.append(reduce(next_row, a[start : start + step], held[-1]))
+    found, i, j, first = set(), len(a), len(b), len(a)
     while i and j:
-        if rows[i] >> (j - 1) & 1:
+        if i <= first:
+            first = (i - 1) // step * step
+            rows = list(accumulate(a[first : first + step], next_row, initial=held[first // step]))
+        if rows[i - first] >> (j - 1) & 1:
             j -= 1
-        elif not rows[i - 1] >> (j - 1) & 1:
+        elif not rows[i - 1 - first] >> (j - 1) & 1:
             i -= 1
         else:
             i, j = i - 1, j - 1

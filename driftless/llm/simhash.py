@@ -136,7 +136,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
         marked.groupBy("doc_id", "text_hash").agg(F.max(key == F.col("first")).alias("kept"), F.count("*").alias("n"))
         .where("not kept or n > 1").toDF("listed_id", "listed_hash", "kept", "n").checkpoint()
     )
-    same = docs["doc_id"].eqNullSafe(F.col("listed_id")) & (F.xxhash64(docs["text"]) == F.col("listed_hash"))
+    same = docs["doc_id"].eqNullSafe(listed["listed_id"]) & (F.xxhash64(docs["text"]) == listed["listed_hash"])
     single = docs.join(bounded_broadcast(listed), same, "left_anti")
     repeated = listed.where("kept")
     if repeated.isEmpty():

@@ -18,8 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-# Pre-tokens whose counts a task remembers; beyond it, it starts anew.
-REMEMBERED = 1_000_000
+# Short pre-tokens whose counts a task remembers (some 100 MB); beyond it, it starts anew.
+REMEMBERED, SHORT = 1_000_000, 40
 # Texts whose new pre-tokens go to the library in one call.
 TEXTS_AT_ONCE = 256
 BLANK = "▁"  # how the model writes a blank
@@ -57,6 +57,9 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
                 new = list({t for f in frequencies for t in f if t not in known})
                 known.update(zip(new, map(len, library.encode(new, num_threads=1))))
                 totals += [sum([n * known[t] for t, n in f.items()]) for f in frequencies]
+                for t in new:
+                    if len(t) > SHORT:
+                        del known[t]
             n_bytes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
             n_tokens = pa.array(totals, pa.int64())
             yield pa.record_batch([batch.column("doc_id"), n_bytes, n_tokens, pc.greater(n_tokens, limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])

@@ -202,3 +202,27 @@ def test_cascade_is_exact_over_its_universe(spark):
     listed = universe.where("key % 97 = 0")
     levels = url_rules.build_cascade(listed, universe, 20_000)
     assert universe.where(url_rules.in_cascade(F.col("key"), levels) != (F.col("key") % 97 == 0)).count() == 0
+
+
+# --- odd rows
+
+
+def test_marks_without_letters_have_no_language(spark):
+    docs = docs_of(spark, ["ka lo mi ter " * 9, "don vel sor " * 9, "❤️ 123", "́ ̂"], ["a", "b", None, None])
+    found = languages.label_languages(docs, languages.learn_languages(docs)).collect()
+    assert [(r.lang_pred, r.score) for r in found] == [("a", 1.0), ("b", 1.0), ("und", 0.0), ("und", 0.0)]
+
+
+def test_only_leaking_rows_are_dropped(spark):
+    rng = random.Random(8)
+    item = sentence(rng, 30)
+    leak, clean = f"{sentence(rng, 9)} {item} {sentence(rng, 9)}", sentence(rng, 50)
+    rows = spark.createDataFrame([(1, leak, 5), (1, clean, 5), (None, leak, 5), (None, clean, 5), (2, None, 5), (3, leak, 5)], "doc_id long, text string, leaked_hash long")
+    kept = contamination.drop_leaked(rows, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == rows.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, clean, 5), (None, clean, 5), (2, None, 5)], key=str)
+
+
+def test_one_copy_stays_whatever_the_columns_are_called(spark):
+    rows = spark.createDataFrame([(1, "a b c d", 1, 2), (1, "a b c d", 1, 2), (2, "a b c d", 1, 2)], "doc_id long, text string, listed_id long, listed_hash long")
+    assert [tuple(r) for r in simhash.keep_one_of_each(rows).collect()] == [(1, "a b c d", 1, 2)]

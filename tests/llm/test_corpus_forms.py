@@ -201,3 +201,20 @@ def test_preference_pairs(spark):
     assert learned == "Hello<|end|>\n" and at == len(got[1].chosen)
     assert got[2].chosen == got[2].rejected == "" and got[2].prompt_turns == 2
     assert got[3].prompt == got[3].chosen == "" and got[4].chosen == "" and got[4].rejected.startswith("<|assistant|>\nmore")
+
+
+def test_odd_markup_is_read_as_browsers_do():
+    html = "<article><p>a<![foo]>b</p><p>Hello<!-->world</p><p>x<!--->y<!-- z --></p><![CDATA[q]]></article>"
+    assert [line.text for line in page_text.page_lines(html)] == ["ab", "Helloworld", "xy"]
+
+
+def test_long_pages_are_aligned_in_little_memory():
+    import tracemalloc
+
+    a = [random.Random(i).randrange(50) for i in range(20_000)]
+    b = a[5:9000] + a[9100:]
+    tracemalloc.start()
+    shared = page_text.shared_lines(a, b)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(shared) == len(b) and peak < 20e6
