@@ -14,7 +14,7 @@ element), so what reaches the driver is ``cells x dim`` numbers, whatever the da
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -88,9 +88,9 @@ def _stats_fn(bc, dim: int, cells: int):
     return run
 
 
-def training_rows(vectors: DataFrame, dim: int) -> DataFrame:
+def training_rows(vectors: DataFrame, dim: int, columns: Sequence[str] = (S.VECTOR,)) -> DataFrame:
     """Rows that can be clustered: vector of ``dim`` finite elements, not all zero."""
-    return vectors.where(vector_is_rankable(F.col(S.VECTOR), dim)).select(S.VECTOR)
+    return vectors.where(vector_is_rankable(F.col(S.VECTOR), dim)).select(*columns)
 
 
 def _initial(rows: DataFrame, cells: int, seed: int) -> np.ndarray:
@@ -140,10 +140,11 @@ def _warm_start(rows: DataFrame, cent: np.ndarray, seed: int) -> np.ndarray:
 
 
 def train_centroids(
-    vectors: DataFrame, cells: int = 16, dim: int = 64, max_iter: int = 100, tol: float = 1e-9, seed: int = 17
+    vectors: DataFrame, cells: int = 16, dim: int = 64, max_iter: int = 100, tol: float = 5e-5, seed: int = 17
 ) -> tuple[np.ndarray, np.ndarray]:
     """Train ``cells`` unit centroids; returns (centroids, member counts). A warm start on a
-    bounded sample is followed by full passes until the centroids no longer move."""
+    bounded sample is followed by full passes until no element of a centroid moves by more than
+    ``tol``."""
     spark = vectors.sparkSession
     rows = spread(training_rows(vectors, dim)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -184,14 +185,35 @@ def train_centroids(
                 new[empty[0]] = v / np.linalg.norm(v)
             bc.unpersist()
             moved = float(np.max(np.abs(new - cent)))
-            cent = new
             if moved <= tol and not empty.size:
-                return cent, counts
+                return cent, counts  # those that the rows were assigned to
+            cent = new
         raise RuntimeError(f"the centroids still moved by {moved:.2g} after {max_iter} passes; allow more or fewer cells")
     finally:
         rows.unpersist()
 
 
+# Rows per cell that training on a sample takes, and rows per cell of a stored index.
+TRAINED_PER_CELL, ROWS_PER_CELL, MOST_CELLS = 500, 2000, 4096
+
+
+def cells_for(n_rows: int) -> int:
+    """How many cells suit an index of so many rows."""
+    return max(1, min(MOST_CELLS, n_rows // ROWS_PER_CELL))
+
+
+def train_on_sample(vectors: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Centroids and member counts from a sample in memory: a stored index needs good cells, not a
+    fixed point over all rows. None if the sample has fewer different vectors than two."""
+    norms = np.linalg.norm(vectors, axis=1)
+    unit = np.unique(vectors[norms > 0] / norms[norms > 0, None], axis=0)
+    if len(unit) < 2:
+        return None
+    start = unit[np.random.default_rng(17).permutation(len(unit))[:cells]]
+    centroids = _lloyd_local(unit, start, max_iter=30)
+    return centroids, np.bincount(nearest_cell(unit, centroids)[0], minlength=len(centroids))
+
+
 def assign(rows: DataFrame, centroids: np.ndarray, dim: int, cell_col: str = "cell") -> DataFrame:
     """Append the nearest cell to every rankable row; other rows get a NULL cell."""
     spark = rows.sparkSession

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftless.session import spread
+from driftless.session import is_shuffled, spread
 from driftless.sources import schemas as S
 
 # Queries broadcast to the executors at once; larger query sets run block by block.
@@ -96,10 +96,16 @@ class QueryBlock:
         self.ks = np.asarray(ks, dtype=np.int64)
         self.countries = countries
         self.max_prices = max_prices
-        self.cells = cells
+        # Which queries probe each cell.
+        self.by_cell = None if cells is None else {c: np.array([j for j, own in enumerate(cells) if c in own]) for c in sorted({c for own in cells for c in own})}
         self.expected = expected
 
 
+def scores(rows: np.ndarray, norms: np.ndarray, unit_queries: np.ndarray) -> np.ndarray:
+    """The cosine distance of every row from each query, one line per query."""
+    return np.round(1.0 - (unit_queries @ rows.T) / norms, DISTANCE_DECIMALS)
+
+
 def _scorer(bc, dim: int, mode: str, carry_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         qb = SimpleNamespace(**bc.value)
@@ -117,16 +123,19 @@ def _scorer(bc, dim: int, mode: str, carry_text: bool):
             texts = None
             if carry_text:
                 texts = np.asarray(rb.column(names.index(S.TEXT)).to_pylist(), dtype=object)[sel]
-            sims = (m @ qb.unit.T) / np.linalg.norm(m, axis=1)[:, None]
-            dist = np.round(1.0 - sims, DISTANCE_DECIMALS)
             if qb.countries is not None:
                 country = np.asarray(rb.column(names.index("country")).to_pylist(), dtype=object)[sel]
                 price = np.asarray(rb.column(names.index("price")).to_numpy(zero_copy_only=False), dtype=np.float64)[sel]
-            if qb.cells is not None:
+            groups = [(slice(None), np.arange(nq))]
+            if qb.by_cell is not None:
+                # A row is scored only against the queries that probe its cell.
                 cell = np.asarray(rb.column(names.index("cell")).to_numpy(zero_copy_only=False))[sel]
+                groups = [(np.flatnonzero(cell == c), qb.by_cell[c]) for c in np.unique(cell).tolist() if c in qb.by_cell]
+            norms = np.linalg.norm(m, axis=1)
             dup = int(keys.size - np.unique(keys).size)
-            for j in range(nq):
-                d = dist[:, j]
+            for at, j, column in ((at, j, column) for at, js in groups for j, column in zip(js.tolist(), scores(m[at], norms[at], qb.unit[js]))):
+                d = np.full(keys.size, np.inf)
+                d[at] = column
                 if qb.countries is not None:
                     mask = np.ones(d.size, dtype=bool)
                     if qb.countries[j] is not None:
@@ -135,8 +144,6 @@ def _scorer(bc, dim: int, mode: str, carry_text: bool):
                         with np.errstate(invalid="ignore"):
                             mask &= price <= qb.max_prices[j]
                     d = np.where(mask, d, np.inf)
-                if qb.cells is not None:
-                    d = np.where(np.isin(cell, qb.cells[j]), d, np.inf)
                 if mode == "health":
                     finite = np.isfinite(d)
                     if not finite.any():
@@ -210,7 +217,9 @@ def _candidates(index: DataFrame, block: QueryBlock, dim: int, mode: str, carry_
     spark = index.sparkSession
     # Broadcast plain arrays and lists: broadcast values are unpickled without this package.
     bc = spark.sparkContext.broadcast(dict(vars(block)))
-    rows = spread(_index_columns(index, carry_text, block.countries is not None, block.cells is not None))
+    rows = _index_columns(index, carry_text, block.countries is not None, block.by_cell is not None)
+    if not is_shuffled(rows):  # an index with patches is searched where its files are read
+        rows = spread(rows)
     return rows.mapInArrow(_scorer(bc, dim, mode, carry_text), CANDIDATE)
 
 
@@ -271,7 +280,7 @@ def top_k(
             [r[k_col] if k_col else k for r in rows],
             countries=[r["country_filter"] for r in rows] if filters else None,
             max_prices=[r["max_price"] for r in rows] if filters else None,
-            cells=[np.asarray(sorted(cells.get(r[id_col], ())), dtype=np.int64) for r in rows] if cells is not None else None,
+            cells=[set(cells.get(r[id_col], ())) for r in rows] if cells is not None else None,
         )
         parts.append(_candidates(index, block, dim, "topk", carry_text))
     if not parts:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from driftless.operators.ingest import DEFAULT_LOAD_TS
 from driftless.session import fresh_dir, workspace
+from driftless.sources import exports
 from driftless.sources.review_log import ReviewLog
 from driftless.sources.table_store import CompletedLate, TableStore
 
@@ -43,18 +44,27 @@ MIRROR_LAYOUT = "v3"
 _MIRROR_LOCKS: dict[str, threading.Lock] = {}
 
 
+def files_digest(spark: SparkSession, data_dir: str, tables: list[str], version: object = "") -> str:
+    """A digest of an export folder, the files of some of its ``tables`` and a ``version``. It changes
+    with every file that is added, removed or written anew."""
+    known = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir, version]
+    for table in tables:
+        files = exports.read_export(spark, data_dir, table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        known += files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()
+    return hashlib.sha1(" ".join(map(str, known)).encode()).hexdigest()[:16]
+
+
 def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
     """The table store that mirrors an exported log, for jobs that only read the table.
 
     One mirror per export folder lives under the workspace. Each call replays only the commits
     the mirror has not recorded yet (the log is append-only), so the first call imports the
     whole log and later calls cost a timeline read. A write that completes after later ones were
-    mirrored starts the next mirror. Writers use ``imported_store`` instead."""
-    folder = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+    mirrored starts the next mirror, and so does any new or changed file of loaded or upserted
+    rows, as it can hold rows of a commit that was mirrored before. Writers use ``imported_store``
+    instead."""
     log_now = review_log(spark, data_dir)
-    # A reload starts a new mirror: another load instant, or newer files of the raw export.
-    written = spark.read.parquet(f"{data_dir}/review_raw.parquet").agg(F.max("_metadata.file_modification_time")).first()[0]
-    digest = hashlib.sha1(f"{folder} {log_now.load_instant} {written}".encode("utf-8")).hexdigest()[:16]
+    digest = files_digest(spark, data_dir, ["review_raw", "review_upserts"], log_now.load_instant)
     root = f"{workspace(spark)}/driftless/mirrors/{MIRROR_LAYOUT}-{digest}"
     # One replay at a time per mirror within this driver (the store has a single writer).
     with _MIRROR_LOCKS.setdefault(root, threading.Lock()):
@@ -62,7 +72,7 @@ def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
             try:
                 return TableStore(spark, f"{root}/{number}").replay(log_now)
             except CompletedLate as late:
-                log.info("mirror %d of %s is out of date: %s", number, folder, late)
+                log.info("mirror %d of %s is out of date: %s", number, data_dir, late)
 
 
 def report(job: str, **counts) -> None:

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftless.operators import search as so, timeline as tlo
+from driftless.operators import ivf, search as so, timeline as tlo
 from driftless.operators.embed import HashingEncoder, embed
 from driftless.plans import reference_sql as R
 from driftless.plans.common import imported_store, report, review_log
@@ -56,15 +56,32 @@ def index_rows_with_vectors(rows: DataFrame, encoder) -> DataFrame:
     return embed(conformed, encoder).select(*S.INDEX_COLUMNS)
 
 
-def build_index(table: TableStore, root: str, encoder, centroids: DataFrame | None = None) -> IndexStore:
-    """Full build: fix ``e`` first, embed the snapshot at ``e`` into a new index at ``root``,
-    then write bookmark ``e`` once the index is complete."""
+def trained_cells(rows: DataFrame, encoder, cells: int | None = None) -> tuple[DataFrame | None, int]:
+    """Search cells for table rows with text, and the number of those rows. The cells are trained on
+    at most ``ivf.TRAINED_PER_CELL`` rows for each, picked by a hash of the key. None if one cell will do."""
+    texts = rows.where(F.col(S.TEXT).isNotNull()).select(S.KEY, S.TEXT)
+    n = texts.count()
+    cells = cells or ivf.cells_for(n)
+    if cells < 2:
+        return None, n
+    wanted = cells * ivf.TRAINED_PER_CELL
+    # A little more than wanted passes the hash; a limit makes the bound exact.
+    picked = texts.where(F.pmod(F.xxhash64(S.KEY), F.lit(1_000_000)) < F.ceil(F.lit(1_100_000.0 * wanted / n))).limit(wanted)
+    sample = embed(picked, encoder).select(S.VECTOR).toArrow().column(0).combine_chunks()
+    found = ivf.train_on_sample(sample.flatten().to_numpy(zero_copy_only=False).reshape(-1, encoder.dim).astype(float), cells)
+    return found and ivf.centroid_frame(rows.sparkSession, *found), n
+
+
+def build_index(table: TableStore, root: str, encoder, cells: int | None = None) -> IndexStore:
+    """Full build: fix ``e`` first, embed the snapshot at ``e`` into a new index at ``root`` that is
+    partitioned by search cell, then write bookmark ``e`` once the index is complete. ``cells``
+    defaults to what suits the number of rows."""
     e = table.latest()
     snapshot = table.snapshot(e)
+    centroids, embedded = trained_cells(snapshot, encoder, cells)
     rows = index_rows_with_vectors(snapshot, encoder)
     index = IndexStore(table.spark, root).create(rows, encoder.name, encoder.dim, centroids)
     table.write_bookmark(e)
-    embedded = snapshot.where(F.col(S.TEXT).isNotNull()).count()
     report("build_index", bookmark=e, embedding_input=embedded, index_rows=index.base().count())
     return index
 
@@ -175,8 +192,8 @@ def compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_vector_index(spark: SparkSession, data_dir: str, dim: int = BUILD_DIM) -> DataFrame:
-    """Embed the current table into a fresh vector table (exact cosine index, one cell), record
-    the encoder, then set the first bookmark. Returns the index."""
+    """Embed the current table into a fresh vector table partitioned by search cell, record the
+    encoder, then set the first bookmark. Returns the index."""
     table = imported_store(spark, data_dir)
     index = build_index(table, fresh_dir(spark, "index"), HashingEncoder(dim))
     return index.table()
@@ -255,28 +272,32 @@ def edit_then_search(spark: SparkSession, data_dir: str, probe_id: int = 1, k: i
     return hits.select("rank", S.KEY, "distance", S.TEXT)
 
 
-def rebuild_matches_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the core invariant: build an index at the bookmark, sync it to the latest commit,
-    rebuild from scratch at that commit, and compare contents row for row in both directions."""
+def rebuild_matches_sync(spark: SparkSession, data_dir: str, dim: int = BUILD_DIM) -> DataFrame:
+    """Check the core invariant in one row: build an index as of the bookmark (the first commit if
+    there is none), sync it through the latest commit, rebuild from scratch at that commit, and
+    compare whole rows in both directions, repeats counted."""
     log = review_log(spark, data_dir)
-    b = log.bookmark if log.bookmark != S.NO_BOOKMARK else log.load_instant
-    encoder = HashingEncoder(INDEX_DIM)
+    e, b = log.latest, log.bookmark  # fixed before anything is written, as bookmarks are commits too
+    if b == S.NO_BOOKMARK:
+        b = tlo.completed(log.timeline()).agg(F.min("instant")).first()[0]
+    encoder = HashingEncoder(dim)
     table = TableStore.from_log(spark, fresh_dir(spark, "table"), log)
-    index = IndexStore(spark, fresh_dir(spark, "index")).create(
-        index_rows_with_vectors(table.snapshot(b), encoder), encoder.name, encoder.dim
-    )
+    index = IndexStore(spark, fresh_dir(spark, "index")).create(index_rows_with_vectors(table.snapshot(b), encoder), encoder.name, encoder.dim)
     table.write_bookmark(b)
-    result = sync(table, index, encoder)
-    e = result.bookmark_after
-    synced = index.table()
-    rebuilt = index_rows_with_vectors(table.snapshot(e), encoder)
-    only_sync = synced.exceptAll(rebuilt).count()
-    only_rebuild = rebuilt.exceptAll(synced).count()
-    return spark.createDataFrame(
-        [(b, e, result.embedded, synced.count(), rebuilt.count(), only_sync, only_rebuild, only_sync == 0 and only_rebuild == 0)],
-        "bookmark_before string, bookmark_after string, embedded bigint, synced_rows bigint, rebuilt_rows bigint, "
-        "only_in_sync bigint, only_in_rebuild bigint, matches boolean",
-    )
+    sync(table, index, encoder, end=e)
+    synced, rebuilt = index.table(), index_rows_with_vectors(table.snapshot(e), encoder)
+    # The encoder is exact, so equal texts have equal vectors, whichever run embedded them.
+    sides = synced.select(F.struct("*").alias("row"), F.lit(1).alias("s"), F.lit(0).alias("r")).union(rebuilt.select(F.struct("*"), F.lit(0), F.lit(1)))
+    counted = sides.groupBy(F.sha2(F.to_json("row", {"ignoreNullFields": "false"}), 256).alias("row")).agg(F.sum("s").alias("s"), F.sum("r").alias("r"))
+
+    def total(column: Column | str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+    only_synced, only_rebuilt = (total(F.greatest(F.col(x) - F.col(y), F.lit(0))) for x, y in ("sr", "rs"))
+    return counted.agg(
+        F.lit(b).alias("begin_instant"), F.lit(e).alias("end_instant"), total("s").alias("synced_rows"), total("r").alias("rebuilt_rows"),
+        only_synced.alias("only_synced"), only_rebuilt.alias("only_rebuilt"),
+    ).withColumn("matches", F.expr("only_synced = 0 and only_rebuilt = 0"))
 
 
 SYNCED_INDEX_SQL = f"""{R.LOG}, {R.CHANGED},

@@ -50,6 +50,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def is_shuffled(df: DataFrame) -> bool:
+    """Whether some rows of ``df`` come out of a shuffle. Broadcasts move no rows of the larger side."""
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a CPU-heavy step (embedding, scoring, clustering) at least one partition per core.
     Scanned inputs with more partitions than cores pass through unchanged. Rows that come out of a
@@ -57,6 +62,6 @@ def spread(df: DataFrame) -> DataFrame:
     run, and asking for it here would run it twice."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+    if is_shuffled(df):
         return df.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)

@@ -85,6 +85,9 @@ class IndexStore:
     def _append_meta(self, row: tuple) -> None:
         self.spark.createDataFrame([row], META).coalesce(1).write.mode("append").parquet(f"{self.root}/meta")
 
+    def is_built(self) -> bool:
+        return not self.meta().where(F.col("kind") == "build").isEmpty()
+
     def info(self) -> dict:
         """Encoder, dimension and cell count of the finished build."""
         if getattr(self, "_info", None) is None:

@@ -76,3 +76,14 @@ def test_csv_keeps_nulls_blanks_and_line_breaks_apart(spark):
         f.write(',country,description\n1,FR,\n2,FR,""\n3,FR," a\\ \n b, ""c"" "\n4,FR,"\\"\n')
     rows = {r["_c0"]: r["description"] for r in read_raw_csv(spark, folder).collect()}
     assert rows == {"1": None, "2": "", "3": ' a\\ \n b, "c" ', "4": "\\"}
+
+
+def test_rows_that_arrive_late_for_a_mirrored_commit_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="log-")
+    _write_log(spark, folder, (S.COMPLETED,) * 3)
+    assert 7 not in {r[S.KEY] for r in mirrored_store(spark, folder).snapshot().collect()}
+    spark.createDataFrame([(7, "FR", None, None, None, "late file", 1800000000, FIRST)], S.UPSERT).write.mode("append").parquet(f"{folder}/review_upserts.parquet")
+    log, mirror = review_log(spark, folder), mirrored_store(spark, folder)
+    assert (7, "late file", FIRST) in _texts(mirror.snapshot())
+    assert _texts(mirror.snapshot()) == _texts(log.snapshot())
+    assert _texts(mirror.changes(LOAD)) == _texts(log.changes(LOAD))

@@ -148,3 +148,34 @@ def test_two_level_merge_equals_one_level(spark):
     one = sorted(tuple(r) for r in so.top_k(index, queries, DIM, merge_buckets=1, carry_text=True).collect())
     two = sorted(tuple(r) for r in so.top_k(index, queries, DIM, merge_buckets=7, carry_text=True).collect())
     assert one == two
+
+
+def test_a_probed_cell_scores_only_its_own_rows(spark, monkeypatch):
+    """Queries meet the rows of the cells they probe, and all cells give the exact result."""
+    from driftless.operators import search
+    from driftless.plans import search_jobs
+    from driftless.sources import exports
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/sf0.001"
+    index = search_jobs.stored_index(spark, data_dir, 16)
+    rows = index.base().where("cell is not null").toPandas()
+    trained = []
+    monkeypatch.setattr(search_jobs.ivf, "train_centroids", lambda *a: trained.append(a))
+    assert search_jobs.stored_index(spark, data_dir, 16).root == index.root and not trained
+    queries = search.usable_queries(exports.probes(spark, data_dir), "query_vector", 64)
+    exact = search.top_k(exports.vectors(spark, data_dir), queries, 64)
+    assert sorted(search_jobs.indexed_search(index, queries, 16, 64).collect()) == sorted(exact.collect())
+
+    scored = []
+    counted = search.scores
+    monkeypatch.setattr(search, "scores", lambda m, norms, q: scored.append(len(m) * len(q)) or counted(m, norms, q))
+
+    class Block:
+        value = vars(search.QueryBlock([1, 2], [[1.0] * 64, [2.0] * 64], [3, 3], cells=[{4}, {4, 5}]))
+
+    import pyarrow as pa
+
+    batch = pa.RecordBatch.from_pandas(rows[["wine_id", "vector", "cell"]], preserve_index=False)
+    list(search._scorer(Block, 64, "topk", False)([batch]))
+    assert sum(scored) == 2 * (rows.cell == 4).sum() + (rows.cell == 5).sum() < len(rows)

@@ -211,3 +211,16 @@ def test_append_does_not_pass_for_a_sync(spark):
     index.patch(fresh.select(S.KEY), fresh, b, e, remove=False)
     assert not sync(table, index, ENC).replayed
     assert _rows(index.table()) == _rows(index_rows_with_vectors(table.snapshot(), ENC))
+
+
+def test_a_synced_index_equals_a_rebuilt_one(spark):
+    """All values of the report, from a log whose bookmark lies before its last commit."""
+    from driftless.plans.common import review_log
+    from driftless.plans.sync_jobs import rebuild_matches_sync
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/sf0.001"
+    log = review_log(spark, data_dir)
+    n = log.snapshot(log.latest).where("description is not null").count()
+    assert rebuild_matches_sync(spark, data_dir).collect() == [(log.bookmark, log.latest, n, n, 0, 0, True)]
+    assert log.bookmark < log.latest
