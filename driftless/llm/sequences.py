@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 # Taking texts apart needs many times their size, so no more bytes than this are handled at once,
 # unless a single text has more.
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 22
 
 
 def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
