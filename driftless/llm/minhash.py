@@ -32,8 +32,6 @@ PARTNERS = 3
 CENTRES = 4
 # A centre's shingles are sent once for so many candidates, so that popular ones are compared in many tasks.
 COMPARED_AT_ONCE = 1000
-# Centres whose sets have at most so many hashes in all (16 MB) are broadcast.
-BROADCAST_HASHES = 2_000_000
 # Words of more bytes than this are hashed anew each time, and a task remembers at most so many.
 SHORT_WORD, REMEMBERED = 64, 500_000
 
@@ -119,16 +117,12 @@ def with_sets(docs: DataFrame, shingle: int, detail: str) -> DataFrame:
 
 def confirm(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``edges`` (``a``, ``b`` and other columns) whose sets have ``percent`` of their union in
-    common. Only sets on an edge are sent anywhere; those of the centres (``a``) to every task if they
-    are small, else once for every share of their candidates."""
+    common. Only sets on an edge are shuffled, those of the centres (``a``) once for every share of
+    their candidates."""
     shares = edges.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("shares")).checkpoint()
-    centres = sets.toDF("a", "of_a").join(bounded_broadcast(shares), "a")
-    candidates = sets.toDF("b", "of_b")
-    if (centres.agg(F.sum(F.size("of_a").cast("long"))).first()[0] or 0) <= BROADCAST_HASHES:
-        both = candidates.join(bounded_broadcast(edges, 1_000_000), "b").join(F.broadcast(centres), "a")
-    else:
-        dealt = edges.join(bounded_broadcast(shares), "a").withColumn("share", F.expr("pmod(xxhash64(b), shares)")).drop("shares")
-        both = candidates.join(bounded_broadcast(dealt, 1_000_000), "b").join(centres.withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)"))), ["a", "share"])
+    centres = sets.toDF("a", "of_a").join(bounded_broadcast(shares), "a").withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)"))).drop("shares")
+    dealt = edges.join(bounded_broadcast(shares), "a").withColumn("share", F.expr("pmod(xxhash64(b), shares)")).drop("shares")
+    both = sets.toDF("b", "of_b").join(bounded_broadcast(dealt, 1_000_000), "b").join(centres, ["a", "share"])
     common, total = F.size(F.array_intersect("of_a", "of_b")).cast("long"), F.size("of_a").cast("long") + F.size("of_b")
     return both.withColumn("common", common).where(F.col("common") * 100 >= percent * (total - F.col("common"))).select(edges.columns)
 
