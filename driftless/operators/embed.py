@@ -135,9 +135,10 @@ def _vector_array(matrix: np.ndarray, valid: np.ndarray) -> pa.Array:
     return arr
 
 
-def embed(df: DataFrame, encoder, text_col: str = "description", out_col: str = "vector") -> DataFrame:
+def embed(df: DataFrame, encoder, text_col: str = "description", out_col: str = "vector", in_place: bool = False) -> DataFrame:
     """Append ``out_col`` (array<float>) holding the encoding of ``text_col``; NULL text gives a
-    NULL vector. Select and filter before calling: the scan cannot see through this step."""
+    NULL vector. Select and filter before calling: the scan cannot see through this step. Rows are
+    spread over the cores first, unless they are to stay ``in_place`` for the write that follows."""
     schema = T.StructType([f for f in df.schema.fields if f.name != out_col] + [
         T.StructField(out_col, T.ArrayType(T.FloatType()))
     ])
@@ -151,7 +152,7 @@ def embed(df: DataFrame, encoder, text_col: str = "description", out_col: str =
             cols = [rb.column(rb.schema.get_field_index(n)) for n in names[:-1]]
             yield pa.RecordBatch.from_arrays(cols + [_vector_array(mat, valid)], names=names)
 
-    return spread(df).mapInArrow(run, schema)
+    return (df if in_place else spread(df)).mapInArrow(run, schema)
 
 
 def embed_distinct_texts(df: DataFrame, encoder, text_col: str = "description") -> DataFrame:

@@ -9,6 +9,8 @@ before the shuffle, instead of a window that would sort all of them in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +24,13 @@ def _flatten(df: DataFrame, struct_col: str, fields: list[str]) -> list[Column]:
     return [F.col(f"{struct_col}.{f}").alias(f) for f in fields]
 
 
-def latest_version(versions: DataFrame) -> DataFrame:
-    """One row per key: its winning version with the commit that wrote it."""
-    best = F.max(F.struct(*[F.col(c) for c in _ORDER])).alias("v")
-    return versions.groupBy(S.KEY).agg(best).select(S.KEY, *_flatten(versions, "v", _ORDER)).select(
-        *S.RECORD_COLUMNS, S.COMMIT
+def latest_version(versions: DataFrame, derived: Sequence[str] = ()) -> DataFrame:
+    """One row per key: its winning version with the commit that wrote it, and with the columns
+    ``derived`` from the record, which cannot decide between versions."""
+    fields = [*_ORDER, *derived]
+    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("v")
+    return versions.groupBy(S.KEY).agg(best).select(S.KEY, *_flatten(versions, "v", fields)).select(
+        *S.RECORD_COLUMNS, S.COMMIT, *derived
     )
 
 

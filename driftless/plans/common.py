@@ -54,7 +54,7 @@ def files_digest(spark: SparkSession, data_dir: str, tables: list[str], version:
     return hashlib.sha1(" ".join(map(str, known)).encode()).hexdigest()[:16]
 
 
-def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
+def mirrored_store(spark: SparkSession, data_dir: str, encoder=None) -> TableStore:
     """The table store that mirrors an exported log, for jobs that only read the table.
 
     One mirror per export folder lives under the workspace. Each call replays only the commits
@@ -62,15 +62,15 @@ def mirrored_store(spark: SparkSession, data_dir: str) -> TableStore:
     whole log and later calls cost a timeline read. A write that completes after later ones were
     mirrored starts the next mirror, and so does any new or changed file of loaded or upserted
     rows, as it can hold rows of a commit that was mirrored before. Writers use ``imported_store``
-    instead."""
+    instead. With an ``encoder``, the mirror is one that stores each row's vector with it."""
     log_now = review_log(spark, data_dir)
-    digest = files_digest(spark, data_dir, ["review_raw", "review_upserts"], log_now.load_instant)
+    digest = files_digest(spark, data_dir, ["review_raw", "review_upserts"], (log_now.load_instant, encoder and encoder.name))
     root = f"{workspace(spark)}/driftless/mirrors/{MIRROR_LAYOUT}-{digest}"
     # One replay at a time per mirror within this driver (the store has a single writer).
     with _MIRROR_LOCKS.setdefault(root, threading.Lock()):
         for number in itertools.count():
             try:
-                return TableStore(spark, f"{root}/{number}").replay(log_now)
+                return TableStore(spark, f"{root}/{number}", encoder=encoder).replay(log_now)
             except CompletedLate as late:
                 log.info("mirror %d of %s is out of date: %s", number, data_dir, late)
 

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from driftless.operators import ivf, search as so, timeline as tlo
 from driftless.operators.embed import HashingEncoder, embed
+from driftless.operators.versions import latest_version
 from driftless.plans import reference_sql as R
-from driftless.plans.common import imported_store, report, review_log
+from driftless.plans.common import imported_store, report, review_log, union_all
 from driftless.plans.table_jobs import conform_index_rows
-from driftless.session import fresh_dir
+from driftless.session import bounded_broadcast, fresh_dir
 from driftless.sources import exports, schemas as S
 from driftless.sources.index_store import IndexStore
 from driftless.sources.table_store import TableStore
@@ -72,16 +73,18 @@ def trained_cells(rows: DataFrame, encoder, cells: int | None = None) -> tuple[D
     return found and ivf.centroid_frame(rows.sparkSession, *found), n
 
 
-def build_index(table: TableStore, root: str, encoder, cells: int | None = None) -> IndexStore:
+def build_index(table: TableStore, root: str, encoder, cells: int | None = None, at: str | None = None,
+                own_bookmark: bool = False) -> IndexStore:
     """Full build: fix ``e`` first, embed the snapshot at ``e`` into a new index at ``root`` that is
     partitioned by search cell, then write bookmark ``e`` once the index is complete. ``cells``
-    defaults to what suits the number of rows."""
-    e = table.latest()
+    defaults to what suits the number of rows, and ``e`` to the latest commit unless ``at`` names one.
+    With ``own_bookmark`` the index keeps its bookmarks itself, apart from the table's."""
+    e = table.latest() if at is None else at
     snapshot = table.snapshot(e)
     centroids, embedded = trained_cells(snapshot, encoder, cells)
     rows = index_rows_with_vectors(snapshot, encoder)
     index = IndexStore(table.spark, root).create(rows, encoder.name, encoder.dim, centroids)
-    table.write_bookmark(e)
+    (index if own_bookmark else table).write_bookmark(e)
     report("build_index", bookmark=e, embedding_input=embedded, index_rows=index.base().count())
     return index
 
@@ -93,9 +96,13 @@ def sync(
     probes: DataFrame | None = None,
     stop_before_bookmark: bool = False,
     end: str | None = None,
+    own_bookmark: bool = False,
 ) -> SyncResult:
-    """Sync ``index`` with ``table`` through ``end`` (default: the latest completed instant)."""
+    """Sync ``index`` with ``table`` through ``end`` (default: the latest completed instant), from
+    the table's bookmark or, with ``own_bookmark``, from the index's own."""
     latest, b, _ = table.state()
+    if own_bookmark:
+        b = index.bookmark()
     if b == S.NO_BOOKMARK:
         raise tlo.NoBookmarkError("the index has no bookmark: build it before syncing")
     e = latest if end is None else min(end, latest)
@@ -124,7 +131,7 @@ def sync(
         unhealthy = h.where(~F.col("healthy")).count()
     moved = not unhealthy
     if moved:
-        table.write_bookmark(e)
+        (index if own_bookmark else table).write_bookmark(e)
     report("sync", begin=b, end=e, embedded=embedded, replayed=replayed, moved=moved)
     return SyncResult(b, e if moved else b, embedded, unhealthy, moved, replayed)
 
@@ -300,6 +307,60 @@ def rebuild_matches_sync(spark: SparkSession, data_dir: str, dim: int = BUILD_DI
     ).withColumn("matches", F.expr("only_synced = 0 and only_rebuilt = 0"))
 
 
+def two_indexes_one_table(spark: SparkSession, data_dir: str, second_through: str | None = None) -> DataFrame:
+    """Keep two indexes on one table, each synced from its own bookmark: ``main``, the exported one,
+    through the latest commit, and ``second``, built here as of the first commit with longer vectors,
+    through ``second_through`` (default: the last commit but one). Returns the rows of both with the
+    name and bookmark of their index. Without a bookmark, ``main`` stays as it is."""
+    table, main = _stores(spark, data_dir)
+    commits = tlo.completed(table.timeline())
+    first, e = commits.agg(F.min("instant"), F.max("instant")).first()
+    if second_through is None:
+        second_through = commits.where(F.col("instant") < e).agg(F.max("instant")).first()[0] or e
+    encoder = HashingEncoder(BUILD_DIM)
+    second = build_index(table, fresh_dir(spark, "index-second"), encoder, at=first or S.NO_BOOKMARK, own_bookmark=True)
+    if first:
+        sync(table, second, encoder, end=second_through, own_bookmark=True)
+    if table.bookmark() != S.NO_BOOKMARK:
+        sync(table, main, HashingEncoder(INDEX_DIM), end=e)
+    sides = [("main", table.bookmark(), main), ("second", second.bookmark(), second)]
+    return union_all([index.table().select(F.lit(name).alias("index_name"), F.lit(mark).alias("bookmark"), *S.INDEX_COLUMNS)
+                      for name, mark, index in sides])
+
+
+def undo(table: TableStore, index: IndexStore, encoder, first: str, new_root: str) -> TableStore:
+    """Take commit ``first`` and all later ones out of the table, and bring ``index`` back to the
+    commit before them by replacing only the keys that they wrote. The returned table at
+    ``new_root`` shares the files of the old one; its bookmark is written last. Until readers
+    switch to it, the old table stays whole, and an undo that stopped can simply run again."""
+    end = table.latest()
+    kept = tlo.completed(table.timeline()).where(F.col("instant") < first).agg(F.max("instant")).first()[0]
+    if kept is None:
+        raise ValueError(f"no completed commit before {first}")
+    restored = table.fork(new_root, before=first)
+    touched = table.changes(kept, end).select(S.KEY)
+    before = latest_version(table.versions(kept).join(bounded_broadcast(touched), S.KEY, "left_semi"))
+    patch = index.patch(touched, index_rows_with_vectors(before, encoder), None, None)
+    restored.write_bookmark(kept)
+    report("undo", first=first, kept=kept, patch=patch)
+    return restored
+
+
+def undo_commits(spark: SparkSession, data_dir: str, first: str | None = None) -> DataFrame:
+    """Build the index, then undo upsert commit ``first`` (default: the last one that carries rows)
+    and every later one. Returns the repaired index."""
+    log = review_log(spark, data_dir)
+    table = imported_store(spark, data_dir)
+    encoder = HashingEncoder(BUILD_DIM)
+    index = build_index(table, fresh_dir(spark, "index"), encoder)
+    if first is None:
+        upserts = tlo.completed(log.timeline()).where(F.col("operation") == S.UPSERT_OP).select(F.col("instant").alias(S.COMMIT))
+        first = log.upserts.select(S.COMMIT).distinct().join(upserts, S.COMMIT, "left_semi").agg(F.max(S.COMMIT)).first()[0]
+    if first is not None:
+        undo(table, index, encoder, first, fresh_dir(spark, "table-restored"))
+    return index.table()
+
+
 SYNCED_INDEX_SQL = f"""{R.LOG}, {R.CHANGED},
 {R.embed_cte('fe', "SELECT wine_id AS id, description AS text FROM changed WHERE description IS NOT NULL", INDEX_DIM)}
 SELECT * FROM review_vectors WHERE wine_id NOT IN (SELECT wine_id FROM changed)
@@ -310,6 +371,27 @@ BUILT_INDEX_SQL = f"""{R.LOG},
 {R.embed_cte('fe', "SELECT wine_id AS id, description AS text FROM snap WHERE description IS NOT NULL", BUILD_DIM)}
 SELECT s.wine_id, {R.conformed('s')}, s.description, fe.vector FROM snap s JOIN fe ON fe.id = s.wine_id"""
 
+TWO_INDEXES_SQL = f"""{R.LOG},
+changed AS (SELECT * FROM snap WHERE commit_time > (SELECT b FROM bm) AND (SELECT b FROM bm) <> '0'),
+ends AS (SELECT coalesce((SELECT max(instant) FROM done WHERE instant < (SELECT e FROM e)), (SELECT e FROM e)) AS h,
+                (SELECT min(instant) FROM done) AS f),
+{R.snapshot_cte('at_h', 'SELECT h FROM ends')},
+{R.embed_cte('me', "SELECT wine_id AS id, description AS text FROM changed WHERE description IS NOT NULL", INDEX_DIM)},
+{R.embed_cte('se', "SELECT wine_id AS id, description AS text FROM at_h WHERE description IS NOT NULL", BUILD_DIM)},
+marks AS (SELECT CASE WHEN EXISTS (FROM changed) THEN (SELECT e FROM e) ELSE (SELECT b FROM bm) END AS main_at,
+                 CASE WHEN EXISTS (FROM at_h WHERE commit_time > (SELECT f FROM ends)) THEN h ELSE f END AS second_at FROM ends)
+SELECT 'main' AS index_name, (SELECT main_at FROM marks) AS bookmark, v.* FROM review_vectors v WHERE wine_id NOT IN (SELECT wine_id FROM changed)
+UNION ALL
+SELECT 'main', (SELECT main_at FROM marks), c.wine_id, {R.conformed('c')}, c.description, me.vector FROM changed c JOIN me ON me.id = c.wine_id
+UNION ALL
+SELECT 'second', (SELECT second_at FROM marks), s.wine_id, {R.conformed('s')}, s.description, se.vector FROM at_h s JOIN se ON se.id = s.wine_id"""
+
+INDEX_AFTER_UNDO_SQL = f"""{R.LOG},
+undone AS (SELECT max(instant) AS c FROM done WHERE operation = 'upsert' AND instant IN (SELECT commit_time FROM review_upserts)),
+{R.snapshot_cte('kept', "SELECT coalesce((SELECT max(instant) FROM done WHERE instant < (SELECT c FROM undone)), (SELECT e FROM e))")},
+{R.embed_cte('fe', "SELECT wine_id AS id, description AS text FROM kept WHERE description IS NOT NULL", BUILD_DIM)}
+SELECT s.wine_id, {R.conformed('s')}, s.description, fe.vector FROM kept s JOIN fe ON fe.id = s.wine_id"""
+
 REFRESHED_INDEX_SQL = f"""WITH {R.PARSED}, {R.BASE},
 {R.embed_cte('fe', "SELECT wine_id AS id, description AS text FROM base", BUILD_DIM)}
 SELECT s.wine_id, {R.conformed('s')}, s.description, fe.vector FROM base s JOIN fe ON fe.id = s.wine_id"""

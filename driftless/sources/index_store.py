@@ -8,7 +8,7 @@ Layout under ``root``::
     centroids/   one row per cell: unit centroid and member count
     meta/        one small file per finished build or patch: encoder name, dimension, cells,
                  for a patch the commit range it synced, and for an index on rows that are
-                 stored elsewhere their path
+                 stored elsewhere their path; also the index's own bookmarks, if it keeps any
 
 Readers apply the listed patches in order: a key's rows come from the last patch that touched
 it, else from the base. Delete and add travel in one patch, so no key is ever missing between
@@ -101,6 +101,20 @@ class IndexStore:
         rows = self.meta().where(F.col("kind") == "patch").select("id", "begin", "end").collect()
         return sorted(((r["id"], r["begin"], r["end"]) for r in rows), key=lambda r: r[0])
 
+    def _bookmarks(self) -> DataFrame:
+        return self.meta().where(F.col("kind") == "bookmark")
+
+    def bookmark(self) -> str:
+        """The commit that this index was last synced through, by its own series of bookmarks. An
+        index that shares the table's series has none."""
+        last = self._bookmarks().agg(F.max(F.struct("id", "end")).alias("b")).first()["b"]
+        return last["end"] if last else S.NO_BOOKMARK
+
+    def write_bookmark(self, value: str) -> None:
+        info = self.info()
+        self._append_meta(("bookmark", self._bookmarks().count() + 1, info["encoder"], info["dim"], info["cells"], None, value,
+                           dt.datetime.now(dt.timezone.utc), None))
+
     def centroids(self) -> np.ndarray | None:
         rows = self._read(CENTROIDS, f"{self.root}/centroids").orderBy("cell").collect()
         if not rows:
@@ -233,4 +247,7 @@ class IndexStore:
         cent = self.centroid_rows()
         if info["cells"] > 1:
             cent.write.mode("overwrite").parquet(f"{target.root}/centroids")
-        return target._built(info["encoder"], info["dim"], info["cells"], None, dt.datetime.now(dt.timezone.utc))
+        target._built(info["encoder"], info["dim"], info["cells"], None, dt.datetime.now(dt.timezone.utc))
+        if (own := self.bookmark()) != S.NO_BOOKMARK:
+            target.write_bookmark(own)
+        return target

@@ -16,6 +16,9 @@ completed instants, so a batch whose write did not finish is never seen, and a r
 overwrites its own folder. Losing rows are dropped at write time, so an incremental read needs
 only the batches after the bookmark. Upserts never rewrite old files; reads merge the batches
 until the next compaction folds them into a new base.
+
+A store opened with an ``encoder`` keeps one more column, the vector of each row's text. Every
+write encodes the rows it stores, in the same files, so text and vector always belong together.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftless.operators import timeline as tlo, versions as vo
+from driftless.operators.embed import embed
 from driftless.session import bounded_broadcast
 from driftless.sources import schemas as S
 
@@ -53,12 +57,22 @@ class CompletedLate(RuntimeError):
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, base_root: str | None = None,
-                 read_changes: list[str] | None = None):
+                 read_changes: list[str] | None = None, encoder=None, read_before: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         # A fork reads its parent's base and commit folders and writes only its own.
         self._base_root = (base_root or self.root).rstrip("/")
         self._read_changes = list(read_changes or [])
+        self._read_before = read_before  # the parents' commits from here on were undone
+        self.encoder = encoder
+        self._derived = [S.VECTOR] if encoder else []
+
+    def _stored(self, schema: T.StructType) -> T.StructType:
+        return T.StructType([*schema.fields, S.INDEX_ROW[S.VECTOR]]) if self.encoder else schema
+
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        """Rows about to be written, with the vector of their text if the store keeps vectors."""
+        return embed(rows, self.encoder, S.TEXT, S.VECTOR, in_place=True) if self.encoder else rows
 
     # -- paths and raw reads ------------------------------------------------------------------
     @property
@@ -69,11 +83,19 @@ class TableStore:
     def changes_path(self) -> str:
         return f"{self.root}/changes"
 
-    def fork(self, new_root: str) -> "TableStore":
+    def fork(self, new_root: str, before: str | None = None) -> "TableStore":
         """A writable copy that shares this store's files: only the timeline is copied. Its
-        commits go to its own folders, and this store is never modified through it."""
-        child = TableStore(self.spark, new_root, self._base_root, [*self._read_changes, self.changes_path])
-        tlo.completed(self.timeline()).coalesce(1).write.mode("overwrite").parquet(child.timeline_path)
+        commits go to its own folders, and this store is never modified through it. With ``before``,
+        the copy leaves out that commit and all later ones."""
+        bounds = [b for b in (before, self._read_before) if b]
+        child = TableStore(self.spark, new_root, self._base_root, [*self._read_changes, self.changes_path],
+                           self.encoder, min(bounds, default=None))
+        history = tlo.completed(self.timeline())
+        if before:
+            if not self.base().where(F.col(S.COMMIT) >= before).isEmpty():
+                raise ValueError(f"the base was written at or after {before}: the versions before it are gone")
+            history = history.where(F.col("instant") < before)
+        history.coalesce(1).write.mode("overwrite").parquet(child.timeline_path)
         return child
 
     @property
@@ -111,19 +133,21 @@ class TableStore:
         return bounded_broadcast(tlo.completed(self.timeline()).select(F.col("instant").alias(S.COMMIT)))
 
     def base(self) -> DataFrame:
-        return self._read(_BASE, self.base_path).select(*S.RECORD_COLUMNS, S.COMMIT)
+        return self._read(self._stored(_BASE), self.base_path).select(*S.RECORD_COLUMNS, S.COMMIT, *self._derived)
 
     def batches(self, after: str | None = None, upto: str | None = None) -> DataFrame:
         """Stored upsert rows of completed writes in (after, upto]. Both bounds are filters on
         the ``commit_time`` partition column, so only those commit folders are listed and read."""
-        ch = self._read(S.UPSERT, self.changes_path, self.changes_path)
+        schema = self._stored(S.UPSERT)
+        ch = self._read(schema, self.changes_path, self.changes_path)
         for path in self._read_changes:
-            ch = ch.unionByName(self._read(S.UPSERT, path, path))
+            shared = self._read(schema, path, path)
+            ch = ch.unionByName(shared.where(F.col(S.COMMIT) < self._read_before) if self._read_before else shared)
         if after is not None:
             ch = ch.where(F.col(S.COMMIT) > after)
         if upto is not None:
             ch = ch.where(F.col(S.COMMIT) <= upto)
-        return ch.join(self._completed_instants(), S.COMMIT, "left_semi").select(*S.RECORD_COLUMNS, S.COMMIT)
+        return ch.join(self._completed_instants(), S.COMMIT, "left_semi").select(*S.RECORD_COLUMNS, S.COMMIT, *self._derived)
 
     # -- reads ----------------------------------------------------------------------------------
     def versions(self, upto: str | None = None) -> DataFrame:
@@ -142,7 +166,7 @@ class TableStore:
         aggregated; the base meets the changed keys in an anti join, broadcast when a count
         proves the key set small."""
         at = at if at is not None else self.latest()
-        changed = vo.latest_version(self.batches(upto=at))
+        changed = vo.latest_version(self.batches(upto=at), self._derived)
         return self._merge(self.base().where(F.col(S.COMMIT) <= at), changed)
 
     @staticmethod
@@ -158,16 +182,16 @@ class TableStore:
         # kept); the range filter is pushed to the Parquet scan, whose row-group statistics skip
         # a base written entirely at or before ``begin``.
         base = self.base().where((F.col(S.COMMIT) > begin) & (F.col(S.COMMIT) <= end))
-        return vo.latest_version(base.unionByName(self.batches(after=begin, upto=end)))
+        return vo.latest_version(base.unionByName(self.batches(after=begin, upto=end)), self._derived)
 
     def partition(self, value: str) -> DataFrame:
         """Current rows whose partition value equals ``value`` exactly. Reads one base
         partition plus the later batches: the latest version is chosen before filtering, so a
         key that moved away is not returned and a key that moved here is."""
-        raw_base = self._read(_BASE, self.base_path)
+        raw_base = self._read(self._stored(_BASE), self.base_path)
         part_filter = F.col(_PART).isNull() if value == "" else F.col(_PART) == value
-        base = raw_base.where(part_filter).select(*S.RECORD_COLUMNS, S.COMMIT)
-        return self._merge(base, vo.latest_version(self.batches())).where(F.col(S.PARTITION) == value)
+        base = raw_base.where(part_filter).select(*S.RECORD_COLUMNS, S.COMMIT, *self._derived)
+        return self._merge(base, vo.latest_version(self.batches(), self._derived)).where(F.col(S.PARTITION) == value)
 
     # -- writes ---------------------------------------------------------------------------------
     def _append_timeline(self, rows: list[tuple]) -> None:
@@ -179,15 +203,8 @@ class TableStore:
         instant = instant or _instant_now()
         started = dt.datetime.now(dt.timezone.utc)
         self._base_root, self._read_changes = self.root, []
-        (
-            rows.select(*S.RECORD_COLUMNS)
-            .withColumn(S.COMMIT, F.lit(instant))
-            .withColumn(_PART, F.col(S.PARTITION))
-            .hint("rebalance", _PART)
-            .write.mode("overwrite")
-            .partitionBy(_PART)
-            .parquet(self.base_path)
-        )
+        dealt = rows.select(*S.RECORD_COLUMNS).withColumn(S.COMMIT, F.lit(instant)).withColumn(_PART, F.col(S.PARTITION)).hint("rebalance", _PART)
+        self._encoded(dealt).write.mode("overwrite").partitionBy(_PART).parquet(self.base_path)
         done = dt.datetime.now(dt.timezone.utc)
         self.spark.createDataFrame([(instant, S.BULK_INSERT, S.COMPLETED, started, done, None)], S.TIMELINE).coalesce(
             1
@@ -200,7 +217,7 @@ class TableStore:
         return what they did before. Readers switch by opening the new root once it returns."""
         at = self.latest()
         snap = self.snapshot(at)
-        target = TableStore(self.spark, new_root)
+        target = TableStore(self.spark, new_root, encoder=self.encoder)
         (
             snap.withColumn(_PART, F.col(S.PARTITION))
             .hint("rebalance", _PART)
@@ -222,7 +239,7 @@ class TableStore:
         keys = batch.select(S.KEY).distinct()
         stored = self.snapshot_keys(keys)
         written = vo.accept_batch(stored, batch, instant)
-        written.drop(S.COMMIT).write.mode("overwrite").parquet(f"{self.changes_path}/{S.COMMIT}={instant}")
+        self._encoded(written.drop(S.COMMIT)).write.mode("overwrite").parquet(f"{self.changes_path}/{S.COMMIT}={instant}")
         self._append_timeline([record or (instant, S.UPSERT_OP, S.COMPLETED, started, dt.datetime.now(dt.timezone.utc), None)])
         return instant
 
@@ -266,14 +283,8 @@ class TableStore:
             log_tl = log_tl.where(F.col("instant") <= upto)
         load = log.load_instant
         if not recorded:
-            (
-                log.base()
-                .withColumn(S.COMMIT, F.lit(load))
-                .withColumn(_PART, F.col(S.PARTITION))
-                .write.mode("overwrite")
-                .partitionBy(_PART)
-                .parquet(self.base_path)
-            )
+            loaded = log.base().withColumn(S.COMMIT, F.lit(load)).withColumn(_PART, F.col(S.PARTITION))
+            self._encoded(loaded).write.mode("overwrite").partitionBy(_PART).parquet(self.base_path)
         pending_rows = [
             tuple(r) for r in tlo.completed(log_tl).where(~F.col("instant").isin(list(recorded))).collect()
         ]
@@ -283,7 +294,7 @@ class TableStore:
             raise CompletedLate(f"{min(pending)} completed after {last} was applied")
         if pending:
             new = vo.batch_winners(log.committed_upserts(upto, after=last))
-            stored = self.base()  # the raw export is parsed once, by the load
+            stored = self.base().drop(*self._derived)  # the raw export is parsed once, by the load
             if last:
                 keys = bounded_broadcast(new.select(S.KEY).distinct())
                 stored = vo.latest_version(self.versions().join(keys, S.KEY, "left_semi"))
@@ -293,7 +304,7 @@ class TableStore:
                 .select(*S.RECORD_COLUMNS, S.COMMIT)
             )
             (
-                accepted.hint("rebalance", S.COMMIT)
+                self._encoded(accepted.hint("rebalance", S.COMMIT))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(S.COMMIT)

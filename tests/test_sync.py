@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftless.operators.embed import HashingEncoder
 from driftless.operators.timeline import NoBookmarkError
-from driftless.plans.sync_jobs import SyncInterrupted, build_index, index_rows_with_vectors, sync
+from driftless.plans.sync_jobs import SyncInterrupted, build_index, index_rows_with_vectors, sync, undo
 from driftless.sources import schemas as S
 from driftless.sources.index_store import IndexStore
 from driftless.sources.table_store import TableStore
@@ -224,3 +224,60 @@ def test_a_synced_index_equals_a_rebuilt_one(spark):
     n = log.snapshot(log.latest).where("description is not null").count()
     assert rebuild_matches_sync(spark, data_dir).collect() == [(log.bookmark, log.latest, n, n, 0, 0, True)]
     assert log.bookmark < log.latest
+
+
+def test_undo_takes_commits_out_and_repairs_the_index(spark):
+    table, index = _setup(spark)
+    before = _rows(index.table())
+    _changes(spark, table)
+    bad = table.latest()
+    sync(table, index, ENC)
+    table.upsert(spark.createDataFrame([(6, "pt", "e", 80.0, 9.0, "later than the bad commit", 30)], RECORD))
+    restored = undo(table, index, ENC, bad, tempfile.mkdtemp(prefix="u-"))
+    assert _rows(index.table()) == before == _rows(index_rows_with_vectors(restored.snapshot(), ENC))
+    assert restored.bookmark() < bad and restored.timeline().where(F.col("instant") == bad).isEmpty()
+    again = sync(restored, index, ENC)
+    assert again.embedded == 0 and not again.moved
+    # New commits on the restored table are synced as usual, and the old table is as it was.
+    restored.upsert(spark.createDataFrame([(1, "fr", "a", 90.0, 10.0, "a better text", 20)], RECORD))
+    assert sync(restored, index, ENC).embedded == 1
+    assert _rows(index.table()) == _rows(index_rows_with_vectors(restored.snapshot(), ENC))
+    assert table.snapshot().where("wine_id = 6").count() == 1
+    with pytest.raises(ValueError):
+        table.fork(tempfile.mkdtemp(prefix="u-"), before="00000000000000001")
+
+
+def test_each_index_keeps_its_own_bookmarks(spark):
+    table, index = _setup(spark)
+    other = build_index(table, tempfile.mkdtemp(prefix="i-"), HashingEncoder(32), own_bookmark=True)
+    _changes(spark, table)
+    shared, own = table.bookmark(), other.bookmark()
+    assert sync(table, other, HashingEncoder(32), own_bookmark=True).embedded == 2
+    assert table.bookmark() == shared and other.bookmark() > own
+    moved = other.bookmark()
+    assert sync(table, index, ENC).embedded == 2
+    assert other.bookmark() == moved == other.compact(tempfile.mkdtemp(prefix="c-")).bookmark()
+    assert _rows(other.table()) == _rows(index_rows_with_vectors(table.snapshot(), HashingEncoder(32)))
+
+
+def test_vectors_are_stored_with_the_rows_that_a_write_keeps(spark):
+    class Counting(HashingEncoder):
+        def __init__(self, texts):
+            super().__init__(64)
+            self.texts = texts
+
+        def encode(self, texts):
+            self.texts.add(len(texts))
+            return super().encode(texts)
+
+    texts = spark.sparkContext.accumulator(0)
+    table = TableStore(spark, tempfile.mkdtemp(prefix="t-"), encoder=Counting(texts))
+    table.bulk_load(spark.createDataFrame(BASE, RECORD), "00000000000000001")
+    assert texts.value == 4
+    _changes(spark, table)  # four rows, one of which loses
+    assert texts.value == 7
+    for store in (table, table.fork(tempfile.mkdtemp(prefix="f-")), table.compact(tempfile.mkdtemp(prefix="c-"))):
+        rows = {r[S.KEY]: r for r in store.snapshot().collect()}
+        assert len(rows) == 5 and rows[3][S.VECTOR] is None
+        assert all(r[S.VECTOR] == ENC.encode([r[S.TEXT]])[0].tolist() for k, r in rows.items() if k != 3)
+    assert texts.value == 7
