@@ -3,9 +3,10 @@
 Change feed: submitted upsert rows stream into a staging area partitioned by commit (a file
 sink with its own checkpoint: exactly once). The commit timeline streams separately; each
 completed write in it is applied to the table store in instant order (upserts as one batch each,
-bookmark writes copied). A write is applied only once it is completed, and only once: instants
-already recorded in the store are skipped, so a replayed micro-batch does nothing. The published
-feed is the store's per-commit batches.
+bookmark writes copied). A write is applied only once it is completed and its rows have arrived, in
+whichever order that happens; until then it and all later ones are held in a folder of their own,
+also across restarts. Instants already recorded in the store are skipped, so a replayed micro-batch
+does nothing. The published feed is the store's per-commit batches.
 
 Continuous sync: the store's timeline folder is itself a stream; every micro-batch runs the
 bookmarked sync up to the greatest completed instant it saw. The bookmark in the table stays the
@@ -14,8 +15,11 @@ authority: a replayed or empty trigger finds nothing after it and writes nothing
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftless.operators import timeline as tlo
 from driftless.operators.embed import HashingEncoder
@@ -28,6 +32,9 @@ from driftless.sources.index_store import IndexStore
 from driftless.sources.table_store import TableStore
 from driftless.streaming.upserts import read_export_stream
 
+# Completed writes as the feed keeps them until they are applied.
+SEEN = T.StructType([*S.TIMELINE.fields, T.StructField("seen_at", T.TimestampType())])
+
 
 def stage_upserts(spark: SparkSession, upserts: DataFrame, staged: str, checkpoint: str, available_now: bool = True):
     """Land streaming upsert rows in ``staged``, partitioned by commit."""
@@ -41,46 +48,62 @@ def stage_upserts(spark: SparkSession, upserts: DataFrame, staged: str, checkpoi
     return w.start()
 
 
-def apply_commits(spark: SparkSession, timeline: DataFrame, staged: str, table: TableStore, checkpoint: str,
-                  available_now: bool = True, max_files: int | None = None):
-    """Apply each completed write of the streaming ``timeline`` to ``table`` once, in order."""
+def apply_arrived(table: TableStore, staged: str, seen: str, patience: dt.timedelta) -> None:
+    """Apply the completed writes under ``seen`` that ``table`` has not recorded, in order, up to the
+    first whose rows are still awaited. A write waits until some of its rows are staged, or until it
+    was first seen ``patience`` ago: then it carried none."""
+    completions = table.spark.read.schema(SEEN).parquet(seen).where(F.col("operation") != S.BULK_INSERT)
+    due = F.col("seen_at") <= F.current_timestamp() - F.lit(patience)
+    # One row per write that is new or held.
+    waiting = (
+        completions.join(table.timeline().select("instant"), "instant", "left_anti")
+        .groupBy("instant").agg(F.min(F.struct(*SEEN.fieldNames())).alias("w")).select("w.*")
+        .withColumn("due", due).orderBy("instant").collect()
+    )
+    rows = table.spark.read.schema(S.UPSERT).option("basePath", staged).parquet(staged)
+    named = rows.where(F.col(S.COMMIT).isin([w["instant"] for w in waiting]))
+    arrived = {r[0] for r in named.select(S.COMMIT).distinct().collect()} if waiting else set()
+    for w in waiting:
+        record = tuple(w[c] for c in S.TIMELINE.fieldNames())
+        if w["bookmark"]:
+            table.append_record(record)
+        elif w["instant"] in arrived or w["due"]:
+            table.upsert(rows.where(F.col(S.COMMIT) == w["instant"]), w["instant"], record)
+        else:
+            break
+
+
+def apply_commits(timeline: DataFrame, staged: str, seen: str, table: TableStore, checkpoint: str,
+                  patience: dt.timedelta, available_now: bool = True):
+    """Keep each completed write of the streaming ``timeline`` under ``seen``, and apply those whose
+    rows have arrived to ``table``, once and in order."""
 
     def each(df: DataFrame, batch_id: int) -> None:
-        # One micro-batch lists a bounded number of timeline rows (one per write).
-        writes = df.where(F.col("state") == S.COMPLETED).orderBy("instant").collect()
-        recorded = {r["instant"] for r in table.timeline().select("instant").collect()}
-        for w in writes:
-            if w["instant"] in recorded or w["operation"] == S.BULK_INSERT:
-                continue
-            record = tuple(w[c] for c in S.TIMELINE.fieldNames())
-            if w["bookmark"]:
-                table.append_record(record)
-                continue
-            rows = spark.read.schema(S.UPSERT).option("basePath", staged).parquet(staged)
-            batch = rows.where(F.col(S.COMMIT) == w["instant"]).select(*S.RECORD_COLUMNS)
-            table.upsert(batch, w["instant"], record)
-            recorded.add(w["instant"])
+        completed = df.where(F.col("state") == S.COMPLETED).withColumn("seen_at", F.current_timestamp())
+        completed.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        apply_arrived(table, staged, seen, patience)
 
     writer = timeline.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_change_feed(spark: SparkSession, data_dir: str, root: str) -> TableStore:
+def run_change_feed(spark: SparkSession, data_dir: str, root: str, patience: dt.timedelta = dt.timedelta(0)) -> TableStore:
     """Load the table from the raw export, then publish every completed upsert as it arrives
     (here: until all available files are processed). Rerunning with the same ``root`` resumes
-    from the stream checkpoints without losing or repeating a commit."""
+    from the stream checkpoints without losing or repeating a commit. Where rows can arrive after
+    their write is listed as completed, ``patience`` says how long to wait for them."""
     log = review_log(spark, data_dir)
     table = TableStore(spark, f"{root}/table")
     if not table.timeline().take(1):
         table.bulk_load(log.base(), log.load_instant)
-    staged = f"{root}/staged"
+    staged, seen = f"{root}/staged", f"{root}/completions"
     stage = stage_upserts(spark, read_export_stream(spark, data_dir, "review_upserts", S.UPSERT), staged,
                           f"{root}/_checkpoints/staged")
     stage.awaitTermination()
     tl_stream = read_export_stream(spark, data_dir, "commit_timeline", S.TIMELINE)
-    apply = apply_commits(spark, tl_stream, staged, table, f"{root}/_checkpoints/timeline")
-    apply.awaitTermination()
+    apply_commits(tl_stream, staged, seen, table, f"{root}/_checkpoints/timeline", patience).awaitTermination()
+    apply_arrived(table, staged, seen, patience)  # writes held by earlier runs, if the timeline brought nothing new
     return table
 
 

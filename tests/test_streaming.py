@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -65,3 +66,21 @@ def test_folder_exports_and_late_completion(spark):
     assert got == sorted((r[S.KEY], r[S.COMMIT]) for r in log.snapshot().collect())
     with pytest.raises(Exception, match="review_missing"):
         read_export_stream(spark, folder, "review_missing", S.UPSERT)
+
+
+def test_rows_that_arrive_after_their_write_completed(spark):
+    folder, root = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="feed-")
+    for name in ("review_raw", "commit_timeline"):
+        spark.read.parquet(f"{_dir()}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    upserts = spark.read.parquet(f"{_dir()}/review_upserts.parquet")
+    upserts.limit(0).write.parquet(f"{folder}/review_upserts.parquet")
+    log, hour = ReviewLog.read(spark, _dir()), dt.timedelta(hours=1)
+    early = run_change_feed(spark, folder, root, hour)
+    assert early.batches().isEmpty() and early.timeline().where("operation = 'upsert' and bookmark is null").isEmpty()
+    upserts.write.mode("append").parquet(f"{folder}/review_upserts.parquet")
+    assert not run_change_feed(spark, folder, root, hour).batches().isEmpty()
+    table = run_change_feed(spark, folder, root)  # no longer waits for writes without rows
+    stored = table.batches().select(*S.RECORD_COLUMNS, S.COMMIT)
+    expected = log.accepted().where(F.col(S.COMMIT) != log.load_instant)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
+    assert table.timeline().count() == tlo.completed(log.timeline()).count()
