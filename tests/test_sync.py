@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from driftless.operators import ivf
 from driftless.operators.embed import HashingEncoder
 from driftless.operators.timeline import NoBookmarkError
 from driftless.plans.sync_jobs import SyncInterrupted, build_index, index_rows_with_vectors, sync, undo
@@ -281,3 +283,21 @@ def test_vectors_are_stored_with_the_rows_that_a_write_keeps(spark):
         assert len(rows) == 5 and rows[3][S.VECTOR] is None
         assert all(r[S.VECTOR] == ENC.encode([r[S.TEXT]])[0].tolist() for k, r in rows.items() if k != 3)
     assert texts.value == 7
+
+
+def test_build_trains_cells_without_gathering_the_sample(spark, monkeypatch):
+    def gathered(*_):
+        raise AssertionError("the whole sample came to one place")
+
+    monkeypatch.setattr(ivf, "MOST_IN_MEMORY", 1000)
+    monkeypatch.setattr(ivf, "train_on_sample", gathered)
+    table = TableStore(spark, tempfile.mkdtemp(prefix="t-"))
+    words = ["apple", "leather", "vanilla", "citrus", "smoke"]
+    rows = [(i, "fr", "a", 90.0, 10.0, f"{words[i % 5]} {words[i % 5]} note{i % 40}", 10) for i in range(400)]
+    table.bulk_load(spark.createDataFrame(rows, RECORD), "00000000000000001")
+    index = build_index(table, tempfile.mkdtemp(prefix="i-"), ENC, cells=5)
+    assert _rows(index.table()) == _rows(index_rows_with_vectors(table.snapshot(), ENC))
+    centroids = index.centroids()
+    assert len(centroids) == 5 and np.allclose(np.linalg.norm(centroids, axis=1), 1, atol=1e-6)
+    # Every different text was trained on, and belongs to one cell.
+    assert sum(r["members"] for r in index.centroid_rows().collect()) == len({r[5] for r in rows})
