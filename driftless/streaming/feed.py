@@ -2,8 +2,8 @@
 
 Change feed: submitted upsert rows stream into a staging area partitioned by commit (a file
 sink with its own checkpoint: exactly once). The commit timeline streams separately; each
-completed write in it is applied to the table store in instant order (upserts as one batch each,
-bookmark writes copied). A write is applied only once it is completed and its rows have arrived, in
+completed write in it is applied to the table store in instant order (those that are ready together in
+one pass, each upsert as a batch of its own; bookmark writes are copied). A write is applied only once it is completed and its rows have arrived, in
 whichever order that happens; until then it and all later ones are held in a folder of their own,
 also across restarts. Instants already recorded in the store are skipped, so a replayed micro-batch
 does nothing. The published feed is the store's per-commit batches.
@@ -16,6 +16,7 @@ authority: a replayed or empty trigger finds nothing after it and writes nothing
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,14 +64,10 @@ def apply_arrived(table: TableStore, staged: str, seen: str, patience: dt.timede
     rows = table.spark.read.schema(S.UPSERT).option("basePath", staged).parquet(staged)
     named = rows.where(F.col(S.COMMIT).isin([w["instant"] for w in waiting]))
     arrived = {r[0] for r in named.select(S.COMMIT).distinct().collect()} if waiting else set()
-    for w in waiting:
-        record = tuple(w[c] for c in S.TIMELINE.fieldNames())
-        if w["bookmark"]:
-            table.append_record(record)
-        elif w["instant"] in arrived or w["due"]:
-            table.upsert(rows.where(F.col(S.COMMIT) == w["instant"]), w["instant"], record)
-        else:
-            break
+    ready = list(itertools.takewhile(lambda w: w["bookmark"] or w["instant"] in arrived or w["due"], waiting))
+    if ready:
+        upserts = [w["instant"] for w in ready if not w["bookmark"]]
+        table.upsert_commits(rows.where(F.col(S.COMMIT).isin(upserts)), [tuple(w[c] for c in S.TIMELINE.fieldNames()) for w in ready])
 
 
 def apply_commits(timeline: DataFrame, staged: str, seen: str, table: TableStore, checkpoint: str,

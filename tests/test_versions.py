@@ -159,3 +159,21 @@ def test_log_replay_resumes(spark):
     got = sorted(tuple(_norm(v) for v in r) for r in store.snapshot().collect())
     want = sorted(tuple(_norm(v) for v in r) for r in log.snapshot().collect())
     assert got == want
+
+
+def test_commits_applied_together_equal_single_upserts(spark):
+    base = [(k, "a", "v", 1.0, 1.0, "x", 5) for k in (1, 2, 3)]
+    commits = {
+        "00000000000000002": [(1, "a", "v", 1.0, 1.0, "new", 7), (1, "a", "v", 1.0, 1.0, "older", 6), (4, "a", "v", 1.0, 1.0, "n", 1), (None, "a", "v", 1.0, 1.0, "no key", 9)],
+        "00000000000000003": [(1, "a", "v", 1.0, 1.0, "stale", 6), (2, "a", "v", 1.0, 1.0, "same version", 5), (3, "a", "v", 1.0, 1.0, "stale", 4)],
+        "00000000000000004": [(1, "a", "v", 1.0, 1.0, None, 7), (4, "a", "v", 1.0, 1.0, "no version", None), (None, "a", "v", 1.0, 1.0, "no key", 2)],
+    }
+    single, together = (TableStore(spark, tempfile.mkdtemp(prefix="t-")) for _ in range(2))
+    for store in (single, together):
+        store.bulk_load(spark.createDataFrame(base, RECORD), "00000000000000001")
+    for instant, rows in commits.items():
+        single.upsert(spark.createDataFrame(rows, RECORD), instant)
+    batches = spark.createDataFrame([(*row, instant) for instant, rows in commits.items() for row in rows], f"{RECORD}, commit_time string")
+    together.upsert_commits(batches, [(instant, "upsert", "COMPLETED", None, None, None) for instant in commits])
+    assert sorted(map(repr, together.batches().collect())) == sorted(map(repr, single.batches().collect()))
+    assert together.latest() == single.latest() == max(commits)
