@@ -17,6 +17,7 @@ from driftless.plans.sync_jobs import SyncInterrupted, build_index, index_rows_w
 from driftless.sources import schemas as S
 from driftless.sources.index_store import IndexStore
 from driftless.sources.table_store import TableStore
+from driftless.streaming.feed import start_sync_stream
 
 RECORD = "wine_id bigint, country string, variety string, points double, price double, description string, ts bigint"
 ENC = HashingEncoder(64)
@@ -301,3 +302,15 @@ def test_build_trains_cells_without_gathering_the_sample(spark, monkeypatch):
     assert len(centroids) == 5 and np.allclose(np.linalg.norm(centroids, axis=1), 1, atol=1e-6)
     # Every different text was trained on, and belongs to one cell.
     assert sum(r["members"] for r in index.centroid_rows().collect()) == len({r[5] for r in rows})
+
+
+def test_sync_stream_follows_commits_applied_together(spark):
+    table, index = _setup(spark)
+    end = int(table.latest())
+    rows = [(1, "fr", "a", 90.0, 10.0, "first text", 20), (1, "fr", "a", 90.0, 10.0, "second text", 21), (2, "it", None, None, None, None, 20)]
+    instants = [str(end + 1 + i) for i in range(len(rows))]
+    batches = spark.createDataFrame([(*row, instant) for row, instant in zip(rows, instants)], f"{RECORD}, commit_time string")
+    table.upsert_commits(batches, [(instant, "upsert", "COMPLETED", None, None, None) for instant in instants])
+    start_sync_stream(spark, table, index, ENC, tempfile.mkdtemp(prefix="c-")).awaitTermination()
+    assert table.bookmark() == instants[-1]
+    assert _rows(index.table()) == _rows(index_rows_with_vectors(table.snapshot(), ENC))
