@@ -336,3 +336,12 @@ def test_undo_with_cells_of_a_large_sample(spark, monkeypatch):
     sync(table, index, ENC)
     undo(table, index, ENC, bad, tempfile.mkdtemp(prefix="r-"))
     assert _rows(index.table()) == before
+
+
+def test_edits_are_found_with_cells_of_a_large_sample(spark, monkeypatch):
+    table, index = _ungathered(spark, monkeypatch)
+    table.upsert(spark.createDataFrame([(7, "fr", "a", 90.0, 10.0, "violets and graphite", 20)], RECORD))
+    sync(table, index, ENC)
+    query = embed(spark.createDataFrame([(1, "graphite violets and")], "probe_id long, probe_text string"), ENC, "probe_text", "query_vector")
+    hit = search.top_k(index.rows(), query, ENC.dim, k_col=None, k=1).first()
+    assert (hit[S.KEY], round(hit["distance"], 6)) == (7, 0)
