@@ -345,3 +345,11 @@ def test_edits_are_found_with_cells_of_a_large_sample(spark, monkeypatch):
     query = embed(spark.createDataFrame([(1, "graphite violets and")], "probe_id long, probe_text string"), ENC, "probe_text", "query_vector")
     hit = search.top_k(index.rows(), query, ENC.dim, k_col=None, k=1).first()
     assert (hit[S.KEY], round(hit["distance"], 6)) == (7, 0)
+
+
+def test_second_index_with_cells_of_a_large_sample(spark, monkeypatch):
+    table, index = _ungathered(spark, monkeypatch, own_bookmark=True)
+    end = table.upsert(spark.createDataFrame([(7, "fr", "a", 90.0, 10.0, "violets and graphite", 20)], RECORD))
+    sync(table, index, ENC, own_bookmark=True)
+    assert (index.bookmark(), table.bookmark()) == (end, S.NO_BOOKMARK)
+    assert _rows(index.table()) == _rows(index_rows_with_vectors(table.snapshot(), ENC))
