@@ -353,3 +353,11 @@ def test_second_index_with_cells_of_a_large_sample(spark, monkeypatch):
     sync(table, index, ENC, own_bookmark=True)
     assert (index.bookmark(), table.bookmark()) == (end, S.NO_BOOKMARK)
     assert _rows(index.table()) == _rows(index_rows_with_vectors(table.snapshot(), ENC))
+
+
+def test_reload_and_rebuild_with_cells_of_a_large_sample(spark, monkeypatch):
+    table, _ = _ungathered(spark, monkeypatch)
+    load = table.bulk_load(table.snapshot().where("wine_id < 50").localCheckpoint())
+    index = build_index(table, tempfile.mkdtemp(prefix="i-"), ENC, cells=3)
+    assert table.bookmark() == load and len(index.centroids()) == 3
+    assert _rows(index.table()) == _rows(index_rows_with_vectors(table.snapshot(), ENC))
