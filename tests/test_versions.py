@@ -146,6 +146,35 @@ def test_fork_writes_leave_parent_untouched(spark):
     assert [r[S.KEY] for r in child.changes("00000000000000002").collect()] == [2]
 
 
+def test_fork_lists_shared_commits_once(spark, monkeypatch):
+    parent = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    parent.bulk_load(spark.createDataFrame([(1, "a", "v", 1.0, 1.0, "x", 1)], RECORD), LOAD)
+    parent.upsert(spark.createDataFrame([(1, "a", "v", 1.0, 1.0, "x2", 2)], RECORD), "00000000000000002")
+    child = parent.fork(tempfile.mkdtemp(prefix="fork-"))
+    listed = []
+    monkeypatch.setattr(child, "_read", lambda schema, path, *more: listed.append(path) or TableStore._read(child, schema, path, *more))
+    child.upsert(spark.createDataFrame([(1, "a", "v", 1.0, 1.0, "x3", 3)], RECORD), "00000000000000003")
+    assert [(r[S.TEXT], r[S.COMMIT]) for r in child.snapshot().collect()] == [("x3", "00000000000000003")]
+    assert sorted(r[S.TEXT] for r in child.batches().collect()) == ["x2", "x3"]
+    assert listed.count(parent.changes_path) == 1
+
+
+def test_upsert_computes_its_batch_once(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.bulk_load(spark.createDataFrame([(k, "a", "v", 1.0, 1.0, "x", 1) for k in range(20)], RECORD), LOAD)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(k, "a", "v", 1.0, 1.0, "y", 2) for k in range(5)], RECORD)
+    store.upsert(rows.mapInArrow(counted, RECORD))
+    assert computed.value == 5
+    assert store.snapshot().where(F.col(S.TEXT) == "y").count() == 5
+
+
 def test_log_replay_resumes(spark):
     from driftless.sources.review_log import ReviewLog
     from tests.conftest import data_root
