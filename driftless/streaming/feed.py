@@ -1,9 +1,9 @@
 """Change feed and continuous index sync under Structured Streaming.
 
-Change feed: submitted upsert rows stream into a staging area partitioned by commit (a file
-sink with its own checkpoint: exactly once). The commit timeline streams separately; each
+Change feed: submitted upsert rows stream into a staging area (a file sink with its own
+checkpoint: exactly once). The commit timeline streams separately; each
 completed write in it is applied to the table store in instant order (those that are ready together in
-one pass, each upsert as a batch of its own; bookmark writes are copied). A write is applied only once it is completed and its rows have arrived, in
+one pass, with the result of one upsert after the other; bookmark writes are copied). A write is applied only once it is completed and its rows have arrived, in
 whichever order that happens; until then it and all later ones are held in a folder of their own,
 also across restarts. Instants already recorded in the store are skipped, so a replayed micro-batch
 does nothing. The published feed is the store's per-commit batches.
@@ -38,12 +38,12 @@ SEEN = T.StructType([*S.TIMELINE.fields, T.StructField("seen_at", T.TimestampTyp
 
 
 def stage_upserts(spark: SparkSession, upserts: DataFrame, staged: str, checkpoint: str, available_now: bool = True):
-    """Land streaming upsert rows in ``staged``, partitioned by commit."""
+    """Land streaming upsert rows in ``staged``, with as many files as the tasks that read them: a
+    folder for each commit would add a small file per task and commit."""
     w = (
         upserts.writeStream.format("parquet")
         .option("path", staged)
         .option("checkpointLocation", checkpoint)
-        .partitionBy(S.COMMIT)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
@@ -61,9 +61,11 @@ def apply_arrived(table: TableStore, staged: str, seen: str, patience: dt.timede
         .groupBy("instant").agg(F.min(F.struct(*SEEN.fieldNames())).alias("w")).select("w.*")
         .withColumn("due", due).orderBy("instant").collect()
     )
-    rows = table.spark.read.schema(S.UPSERT).option("basePath", staged).parquet(staged)
+    if not waiting:
+        return
+    rows = table.spark.read.schema(S.UPSERT).parquet(staged)
     named = rows.where(F.col(S.COMMIT).isin([w["instant"] for w in waiting]))
-    arrived = {r[0] for r in named.select(S.COMMIT).distinct().collect()} if waiting else set()
+    arrived = {r[0] for r in named.select(S.COMMIT).distinct().collect()}
     ready = list(itertools.takewhile(lambda w: w["bookmark"] or w["instant"] in arrived or w["due"], waiting))
     if ready:
         upserts = [w["instant"] for w in ready if not w["bookmark"]]
@@ -94,9 +96,9 @@ def run_change_feed(spark: SparkSession, data_dir: str, root: str, patience: dt.
     table = TableStore(spark, f"{root}/table")
     if not table.timeline().take(1):
         table.bulk_load(log.base(), log.load_instant)
-    staged, seen = f"{root}/staged", f"{root}/completions"
+    staged, seen = f"{root}/arrived", f"{root}/completions"
     stage = stage_upserts(spark, read_export_stream(spark, data_dir, "review_upserts", S.UPSERT), staged,
-                          f"{root}/_checkpoints/staged")
+                          f"{root}/_checkpoints/arrived")
     stage.awaitTermination()
     tl_stream = read_export_stream(spark, data_dir, "commit_timeline", S.TIMELINE)
     apply_commits(tl_stream, staged, seen, table, f"{root}/_checkpoints/timeline", patience).awaitTermination()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import tempfile
 
 import pytest
@@ -51,6 +52,21 @@ def test_change_feed_resumes_without_repeats(spark):
     assert exports.timeline(spark, _dir()).where(F.col("state") == S.COMPLETED).count() == tl.count()
 
 
+def test_feed_lands_and_stores_commits_in_few_files(spark):
+    root = tempfile.mkdtemp(prefix="feed-")
+    table = run_change_feed(spark, _dir(), root)
+    commits = table.batches().select(S.COMMIT).distinct().count()
+    for folder in (f"{root}/arrived", table.root):
+        files = [f for f in pathlib.Path(folder).rglob("*.parquet") if "timeline" not in f.parts and "base" not in f.parts]
+        assert 0 < len(files) < commits
+
+
+def test_reading_an_unwritten_table_takes_no_task(spark):
+    table = TableStore(spark, tempfile.mkdtemp(prefix="s-") + "/none")
+    assert table.timeline().schema == S.TIMELINE and table.timeline().count() == 0
+    assert "LocalTableScan" in table.timeline()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_folder_exports_and_late_completion(spark):
     """Part files in a folder stream like one file, and rows count once their write completes."""
     log = ReviewLog.read(spark, _dir())
